@@ -9,7 +9,6 @@ folder of our own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,9 +50,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder below the shared checkpoint folder for one job run."""
+    """A fresh path below the shared checkpoint folder for one job run.
+
+    The path does not exist yet; writers create it, so a write with
+    ``errorifexists`` can never land on an older run's output.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
