@@ -267,3 +267,71 @@ def scatter_density(df: DataFrame, x: str, y: str, bins: int = 20, x_name: str |
         bin_index(F.col(x), xlo, xhi, bins).alias(x_name or f"{x}_bin"),
         bin_index(F.col(y), ylo, yhi, bins).alias(y_name or f"{y}_bin"),
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _uniform(seed: int, salt: int, cols: Sequence[Column]) -> Column:
+    """A deterministic uniform number in (0, 1) from a hash of ``cols``."""
+    h = F.xxhash64(F.lit(int(seed)), F.lit(int(salt)), *cols)
+    return (F.pmod(h, F.lit(2**53)).cast("double") + 0.5) / float(2**53)
+
+
+def poisson_draw(mean: Column, u1: Column, u2: Column, exact_below: int = 20) -> Column:
+    """A Poisson(``mean``) draw from two uniforms.
+
+    Small means use the exact inverse distribution function (a short fold
+    over the probabilities); larger ones the rounded normal approximation,
+    clipped at 0.
+    """
+    lam = mean.cast("double")
+    upper = (mean + F.lit(8) + F.ceil(F.sqrt(lam) * 6)).cast("int")
+    start = F.struct(F.exp(-lam).alias("p"), F.exp(-lam).alias("cdf"), F.lit(0).alias("k"))
+    exact = F.aggregate(
+        F.sequence(F.lit(0), upper),
+        start,
+        lambda acc, i: F.struct(
+            (acc["p"] * lam / (i + 1)).alias("p"),
+            (acc["cdf"] + acc["p"] * lam / (i + 1)).alias("cdf"),
+            (acc["k"] + F.when(acc["cdf"] < u1, 1).otherwise(0)).alias("k"),
+        ),
+        lambda acc: acc["k"],
+    )
+    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+    approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
+    return F.when(mean <= exact_below, exact).otherwise(approx)
+
+
+def bootstrap_interval(
+    df: DataFrame,
+    keys: Sequence[str] | str,
+    value: str,
+    replicates: int = 1000,
+    level: float = 0.95,
+    seed: int = 4548,
+) -> DataFrame:
+    """Group mean with a percentile-bootstrap interval.
+
+    Each replicate re-weights the rows with independent Poisson(1) counts
+    (the Poisson bootstrap, which approximates resampling with replacement
+    without needing the group size up front).  Rows sharing a value are
+    drawn together: ``c`` rows of one value get a Poisson(``c``) weight, the
+    sum of their individual weights, so the work is distinct values times
+    replicates, independent of the row count.  The draws are hash-seeded,
+    hence the same on every run and any partitioning.  ``lower`` and
+    ``upper`` are the interpolated ``(1 - level) / 2`` and
+    ``(1 + level) / 2`` quantiles of the replicate means.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    data = df.where(F.col(value).isNotNull())
+    summary = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
+    freq = data.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    draws = freq.select(*keys, "_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_b"))
+    cell = [*[F.col(k) for k in keys], F.col("_v"), F.col("_b")]
+    weighted = draws.withColumn(
+        "_w", poisson_draw(F.col("_c"), _uniform(seed, 1, cell), _uniform(seed, 2, cell))
+    )
+    means = weighted.groupBy(*keys, "_b").agg(
+        F.try_divide(F.sum(F.col("_w") * F.col("_v")), F.sum("_w").cast("double")).alias("_m")
+    )
+    tail = (1.0 - level) / 2.0
+    bounds = exact_quantiles(means, keys, "_m", {"lower": tail, "upper": 1.0 - tail}, count_name=None)
+    return summary.join(bounds, keys, "left").select(*keys, "n", "mean", "lower", "upper")

@@ -634,3 +634,9 @@ def demand_day_type_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day type from a Python row function, run on Arrow batches."""
     u = unique_readings(readings(spark, data_dir), ["holiday", "workingday"])
     return u.select("reading_id", apply_rows(day_type_of, ["holiday", "workingday"], "int").alias("day_type"))
+
+
+def monthly_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rentals with a 95% percentile-bootstrap interval (1,000 replicates)."""
+    base = parsed_readings(readings(spark, data_dir), ["count"]).withColumn("month", F.month("rdate"))
+    return explore.bootstrap_interval(base, "month", "count", replicates=1000, level=0.95)
