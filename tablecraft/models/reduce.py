@@ -1,8 +1,9 @@
 """Treating collinear features: drop one, combine them, or principal components.
 
 Principal components are fitted from the covariance matrix of the
-standardised columns, which is one aggregate over the data (a ``k x k``
-matrix of sums for ``k`` columns).  The eigen-decomposition of that small
+standardised columns, which comes from one pass over the data (the means
+and centred cross-products of ``tablecraft.models.moments``, a ``k x k``
+matrix for ``k`` columns).  The eigen-decomposition of that small
 matrix runs on the driver; projecting the rows is a linear column
 expression, so scoring never leaves the JVM.
 """
@@ -15,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.models.moments import column_moments
 from tablecraft.models.scaling import fit_statistics
 
 
@@ -27,21 +29,20 @@ def principal_components(df: DataFrame, cols: Sequence[str], k: int = 2) -> tupl
     component.
     """
     cols = list(cols)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    centre, scale = fit_statistics(data, cols, "standard")
-    z = [(F.col(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(cols, centre, scale)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    row = data.agg(*[F.covar_pop(z[i], z[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((len(cols), len(cols)))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = float(row[f"c{i}_{j}"] or 0.0)
+    n, centre, m2 = column_moments(df, cols)
+    if n == 0:
+        raise ValueError("no complete rows to fit")
+    sd = np.sqrt(np.clip(np.diag(m2) / n, 0.0, None))
+    scale = np.where(sd == 0, 1.0, sd)
+    # Covariance of the standardised columns (population divisor).
+    cov = m2 / n / np.outer(scale, scale)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:k]
     loadings = vectors[:, order]
     for c in range(loadings.shape[1]):
         if loadings[np.argmax(np.abs(loadings[:, c])), c] < 0:
             loadings[:, c] = -loadings[:, c]
-    return {c: (m, s) for c, m, s in zip(cols, centre, scale)}, loadings
+    return {c: (float(m), float(s)) for c, m, s in zip(cols, centre, scale)}, loadings
 
 
 def projection(stats: dict, loadings: np.ndarray, component: int) -> Column:

@@ -1,9 +1,9 @@
 """Ordinary least squares as a ``pyspark.ml`` estimator, and error measures.
 
-Fitting is two aggregates over the training rows: the column means, then
-the centred cross-products ``X'X`` and ``X'y`` (one pass, partial
-aggregation per task, a ``(p + 1)``-square matrix of sums at the end).  Only
-that small matrix reaches the driver, where it is solved by a rank-revealing
+Fitting is one pass over the training rows: the column means and the
+centred cross-products ``X'X`` and ``X'y``, reduced per task and merged in
+Spark (``tablecraft.models.moments``).  Only that ``(p + 1)``-square matrix
+reaches the driver, where it is solved by a rank-revealing
 least-squares routine.  Centring first keeps the sums well conditioned for
 columns such as the year, and the rank-revealing solve gives the
 minimum-norm solution when features are exactly collinear (the day type is
@@ -27,6 +27,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.models.moments import column_moments
+
 # Relative singular-value cut-off below which a direction counts as collinear.
 RANK_TOLERANCE = 1e-10
 
@@ -49,23 +51,14 @@ class _OlsParams(Params):
 def normal_equations(df: DataFrame, features: Sequence[str], label: str) -> tuple[int, np.ndarray, float, np.ndarray, np.ndarray]:
     """Row count, feature means, label mean, centred ``X'X`` and ``X'y``.
 
-    Rows with a missing feature or label are left out.
+    One pass over the rows (see ``tablecraft.models.moments``).  Rows with a
+    missing feature or label are left out.
     """
-    cols = [*features, label]
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    first = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
-    n = int(first["n"])
+    p = len(features)
+    n, means, full = column_moments(df, [*features, label])
     if n == 0:
         raise ValueError("no complete rows to fit")
-    means = {c: float(first[c]) for c in cols}
-    centred = [F.col(c) - F.lit(means[c]) for c in cols]
-    p = len(features)
-    pairs = [(i, j) for i in range(p + 1) for j in range(i, p + 1)]
-    row = data.agg(*[F.sum(centred[i] * centred[j]).alias(f"m{i}_{j}") for i, j in pairs]).first()
-    full = np.zeros((p + 1, p + 1))
-    for i, j in pairs:
-        full[i, j] = full[j, i] = float(row[f"m{i}_{j}"])
-    return n, np.array([means[c] for c in features]), means[label], full[:p, :p], full[:p, p]
+    return n, means[:p], float(means[p]), full[:p, :p], full[:p, p]
 
 
 class LeastSquares(Estimator, _OlsParams, DefaultParamsReadable, DefaultParamsWritable):

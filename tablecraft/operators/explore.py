@@ -269,35 +269,43 @@ def scatter_density(df: DataFrame, x: str, y: str, bins: int = 20, x_name: str |
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _uniform(seed: int, salt: int, cols: Sequence[Column]) -> Column:
-    """A deterministic uniform number in (0, 1) from a hash of ``cols``."""
-    h = F.xxhash64(F.lit(int(seed)), F.lit(int(salt)), *cols)
-    return (F.pmod(h, F.lit(2**53)).cast("double") + 0.5) / float(2**53)
-
+def _replicate_sums(seed: int, block: int, replicates: int, key_cols: Sequence[str]):
+    """Per-group Poisson-bootstrap partial sums, for ``applyInPandas``.
+
+    A group holds the distinct values of one key, one value chunk and one
+    block of replicates, with their row counts.  Each replicate gives every
+    value a Poisson(count) weight (the sum of its rows' Poisson(1) weights)
+    and returns the weighted sum and the total weight.  The generator is
+    seeded from the group's identity and the values are sorted first, so the
+    draws do not depend on row order or partitioning.
+    """
 
-def poisson_draw(mean: Column, u1: Column, u2: Column, exact_below: int = 20) -> Column:
-    """A Poisson(``mean``) draw from two uniforms.
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("_v", kind="mergesort")
+        first = pdf.iloc[0]
+        blk = int(first["_blk"])
+        start = blk * block
+        reps = min(block, replicates - start)
+        group_seed = int(first["_gseed"]) & 0x7FFF_FFFF_FFFF_FFFF
+        rng = np.random.default_rng([seed, group_seed, int(first["_chunk"]), blk])
+        values = pdf["_v"].to_numpy(dtype="float64")
+        counts = pdf["_c"].to_numpy(dtype="float64")
+        weights = rng.poisson(counts, size=(reps, len(counts)))
+        out = pd.DataFrame(
+            {
+                "_b": np.arange(start, start + reps, dtype="int32"),
+                "_sw": weights @ values,
+                "_w": weights.sum(axis=1).astype("int64"),
+            }
+        )
+        for k in key_cols:
+            out.insert(0, k, first[k])
+        return out[[*key_cols, "_b", "_sw", "_w"]]
 
-    Small means use the exact inverse distribution function (a short fold
-    over the probabilities); larger ones the rounded normal approximation,
-    clipped at 0.
-    """
-    lam = mean.cast("double")
-    upper = (mean + F.lit(8) + F.ceil(F.sqrt(lam) * 6)).cast("int")
-    start = F.struct(F.exp(-lam).alias("p"), F.exp(-lam).alias("cdf"), F.lit(0).alias("k"))
-    exact = F.aggregate(
-        F.sequence(F.lit(0), upper),
-        start,
-        lambda acc, i: F.struct(
-            (acc["p"] * lam / (i + 1)).alias("p"),
-            (acc["cdf"] + acc["p"] * lam / (i + 1)).alias("cdf"),
-            (acc["k"] + F.when(acc["cdf"] < u1, 1).otherwise(0)).alias("k"),
-        ),
-        lambda acc: acc["k"],
-    )
-    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
-    approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(mean <= exact_below, exact).otherwise(approx)
+    return run
 
 
 def bootstrap_interval(
@@ -307,30 +315,50 @@ def bootstrap_interval(
     replicates: int = 1000,
     level: float = 0.95,
     seed: int = 4548,
+    block: int = 250,
+    value_chunks: int = 8,
 ) -> DataFrame:
     """Group mean with a percentile-bootstrap interval.
 
     Each replicate re-weights the rows with independent Poisson(1) counts
     (the Poisson bootstrap, which approximates resampling with replacement
     without needing the group size up front).  Rows sharing a value are
-    drawn together: ``c`` rows of one value get a Poisson(``c``) weight, the
-    sum of their individual weights, so the work is distinct values times
-    replicates, independent of the row count.  The draws are hash-seeded,
-    hence the same on every run and any partitioning.  ``lower`` and
-    ``upper`` are the interpolated ``(1 - level) / 2`` and
-    ``(1 + level) / 2`` quantiles of the replicate means.
+    drawn together: ``c`` rows of one value get a Poisson(``c``) weight, so
+    the work is distinct values times replicates, independent of the row
+    count.
+
+    The draws are split three ways so no task holds more than a slice of one
+    group: by key, by a hash chunk of the value (``value_chunks``) and by a
+    block of ``block`` replicates.  Each slice is one NumPy draw in
+    ``applyInPandas`` returning partial weighted sums; Spark adds the chunks
+    per replicate, and ``lower`` and ``upper`` are the interpolated
+    ``(1 - level) / 2`` and ``(1 + level) / 2`` quantiles of the replicate
+    means.  Seeds come from the key, chunk and block, hence the same result
+    on every run and any partitioning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     data = df.where(F.col(value).isNotNull())
     summary = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
-    freq = data.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    draws = freq.select(*keys, "_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_b"))
-    cell = [*[F.col(k) for k in keys], F.col("_v"), F.col("_b")]
-    weighted = draws.withColumn(
-        "_w", poisson_draw(F.col("_c"), _uniform(seed, 1, cell), _uniform(seed, 2, cell))
+    v = F.col(value).cast("double")
+    freq = data.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    blocks = -(-replicates // block)
+    cells = freq.select(
+        *keys,
+        "_v",
+        "_c",
+        F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("_gseed"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_v")), F.lit(value_chunks)).cast("int").alias("_chunk"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk"),
+    )
+    key_fields = [f for f in cells.schema.fields if f.name in keys]
+    out_schema = ", ".join(
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields] + ["_b int", "_sw double", "_w long"]
+    )
+    partial = cells.groupBy(*keys, "_chunk", "_blk").applyInPandas(
+        _replicate_sums(seed, block, replicates, keys), out_schema
     )
-    means = weighted.groupBy(*keys, "_b").agg(
-        F.try_divide(F.sum(F.col("_w") * F.col("_v")), F.sum("_w").cast("double")).alias("_m")
+    means = partial.groupBy(*keys, "_b").agg(
+        F.try_divide(F.sum("_sw"), F.sum("_w").cast("double")).alias("_m")
     )
     tail = (1.0 - level) / 2.0
     bounds = exact_quantiles(means, keys, "_m", {"lower": tail, "upper": 1.0 - tail}, count_name=None)

@@ -22,7 +22,7 @@ from tablecraft.models.regression import LeastSquares, coefficient_table, fit_li
 from tablecraft.models.scaling import ColumnScaler
 from tablecraft.models.split import train_test_split
 from tablecraft.plans.readings import parsed_readings, unique_readings, valid_readings, with_features
-from tablecraft.session import new_run_dir
+from tablecraft.session import ensure_checkpoint_dir, new_run_dir
 from tablecraft.sources.tables import holdout, readings
 
 WEATHER = ["temp", "atemp", "humidity", "windspeed"]
@@ -225,7 +225,9 @@ def demand_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fitted model and the split settings are saved together.
     """
-    rows = clean_model_rows(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    # Materialised once: the split counts and scans the rows several times.
+    rows = clean_model_rows(spark, data_dir).select("reading_id", *FEATURES_WITH_DAY_TYPE, "count").checkpoint()
     split = train_test_split(rows, "reading_id", TEST_FRACTION, SPLIT_SEED)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
