@@ -42,6 +42,8 @@ FEATURES = [
     "weekday",
 ]
 FEATURES_WITH_DAY_TYPE = [*FEATURES, "day_type"]
+# Features read from the table rather than derived from the hour.
+MEASURED_FEATURES = ["season", "holiday", "workingday", "weather", *WEATHER]
 SPLIT_SEED = 4548
 TEST_FRACTION = 0.2
 
@@ -52,13 +54,15 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique readings with a parsed hour, a consistent total and every feature."""
     base = with_features(parsed_readings(readings(spark, data_dir), _RAW))
     ok = F.coalesce(F.col("count") == F.col("casual") + F.col("registered"), F.lit(False))
-    return base.where(ok).dropna(subset=FEATURES)
+    # Calendar parts are never missing once the hour has parsed, so only the
+    # measured features are checked (keeping the parse out of the filter).
+    return base.where(ok).dropna(subset=MEASURED_FEATURES)
 
 
 def clean_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings passing every ingest rule, with features and day type, none missing."""
     base = with_features(valid_readings(readings(spark, data_dir)))
-    return base.dropna(subset=FEATURES_WITH_DAY_TYPE)
+    return base.dropna(subset=MEASURED_FEATURES)
 
 
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +213,9 @@ def windspeed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor; it is applied only where the wind speed is 0.
     """
     rows = with_features(parsed_readings(readings(spark, data_dir), _RAW))
-    measured = rows.where(F.col("windspeed") != 0).dropna(subset=WIND_PREDICTORS)
+    measured = rows.where(F.col("windspeed") != 0).dropna(
+        subset=[c for c in MEASURED_FEATURES if c in WIND_PREDICTORS]
+    )
     model = fit_linear(measured, WIND_PREDICTORS, "windspeed", prediction="_wind_pred")
     scored = model.transform(rows)
     zero = F.coalesce(F.col("windspeed") == 0, F.lit(False))

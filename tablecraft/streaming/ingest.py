@@ -17,8 +17,8 @@ offsets:
     a crash writes nothing twice, for the same reason.
 
 ``start_hourly_totals``
-    keeps a table of reading ids already counted (partitioned by day and
-    micro-batch) and a table of per-batch increments per hour.  Each batch
+    keeps a table of reading ids already counted (partitioned by the month
+    of the reading hour and by micro-batch) and a table of per-batch increments per hour.  Each batch
     counts only ids unseen in earlier batches and overwrites its own
     partitions, so a replayed batch replaces rather than adds.  The totals
     are the increments summed per hour (``hourly_totals``).
@@ -60,7 +60,7 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Publish the new readings of one micro-batch (see the module notes)."""
     spark = batch.sparkSession
-    checked = validate(batch.dropDuplicates(["reading_id"]))
+    checked = validate(batch.distinct())
     valid = (
         checked.where(F.col("reason").isNull())
         .withColumn("year", F.year("rdate"))
@@ -109,11 +109,11 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
     parsed = (
         batch.select("reading_id", reading_hour().alias("_rdate"), "count", "casual", "registered")
         .where(F.col("_rdate").isNotNull())
-        .dropDuplicates(["reading_id"])
+        .distinct()
         .select(
             "reading_id",
             hour_start(F.col("_rdate")).alias("hour_start"),
-            F.to_date("_rdate").alias("reading_date"),
+            (F.year("_rdate") * 100 + F.month("_rdate")).alias("reading_month"),
             "count",
             "casual",
             "registered",
@@ -123,8 +123,8 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
     seen = _existing(spark, seen_path)
     fresh = parsed
     if seen is not None:
-        days = parsed.select("reading_date").distinct()
-        earlier = seen.where(F.col("epoch") < epoch).join(days, "reading_date", "left_semi")
+        months = parsed.select("reading_month").distinct()
+        earlier = seen.where(F.col("epoch") < epoch).join(months, "reading_month", "left_semi")
         fresh = parsed.join(earlier.select("reading_id"), "reading_id", "left_anti")
     increments = fresh.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -140,10 +140,10 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
         .parquet(inc_path)
     )
     (
-        fresh.select("reading_id", "reading_date", F.lit(epoch).alias("epoch"))
+        fresh.select("reading_id", "reading_month", F.lit(epoch).alias("epoch"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reading_date", "epoch")
+        .partitionBy("reading_month", "epoch")
         .parquet(seen_path)
     )
 
