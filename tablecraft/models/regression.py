@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.models.moments import column_moments
+from tablecraft.models.scaling import ColumnScaler, ColumnScalerModel
 
 # Relative singular-value cut-off below which a direction counts as collinear.
 RANK_TOLERANCE = 1e-10
@@ -136,6 +137,111 @@ def fit_linear(df: DataFrame, features: Sequence[str], target: str, prediction:
     return LeastSquares(featureCols=list(features), labelCol=target, predictionCol=prediction).fit(df)
 
 
+def predict_linear(model: LeastSquaresModel, df: DataFrame) -> DataFrame:
+    """Add the model's prediction column to every row of ``df``."""
+    return model.transform(df)
+
+
+def feature_target(
+    df: DataFrame, target: str, exclude: Sequence[str] = (), keys: Sequence[str] = ()
+) -> tuple[list[str], DataFrame]:
+    """Separate the target from the features, dropping columns that leak it.
+
+    Returns the feature names (every column but ``keys``, ``target`` and
+    ``exclude``) and the frame with the keys, the features and the target.
+    Unknown names in ``exclude`` are an error.
+    """
+    unknown = [c for c in [target, *exclude, *keys] if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns {unknown}")
+    skip = {target, *exclude, *keys}
+    features = [c for c in df.columns if c not in skip]
+    return features, df.select(*keys, *features, target)
+
+
+def impute_by_regression(
+    df: DataFrame,
+    col: str,
+    features: Sequence[str],
+    sentinel: float = 0,
+    fit_on: DataFrame | None = None,
+    flag: str | None = None,
+) -> DataFrame:
+    """Replace ``sentinel`` values of ``col`` by a least-squares prediction.
+
+    The model is fitted on rows (of ``fit_on``, default ``df``) where ``col``
+    is present and not the sentinel and every feature is present; it is
+    applied to ``df`` where ``col`` equals the sentinel.  Predictions are not
+    clipped; a row with a missing feature gets NULL.  ``flag`` names an
+    optional BOOLEAN column marking replaced values.
+    """
+    features = list(features)
+    source = df if fit_on is None else fit_on
+    train = source.where(F.col(col) != F.lit(sentinel)).dropna(subset=features)
+    model = fit_linear(train, features, col, prediction="_imputed")
+    hit = F.coalesce(F.col(col) == F.lit(sentinel), F.lit(False))
+    missing = F.lit(False)
+    for c in features:
+        missing = missing | F.col(c).isNull()
+    replaced = {col: F.when(hit, F.when(~missing, F.col("_imputed"))).otherwise(F.col(col).cast("double"))}
+    if flag:
+        replaced[flag] = hit
+    # One projection, so the flag reads the value before it is replaced.
+    return model.transform(df).withColumns(replaced).drop("_imputed")
+
+
+class ScaledTargetModel:
+    """Least squares fitted on standardised features and target.
+
+    ``transform`` scales the features, predicts in scaled units and reports
+    the prediction back in the target's original units.  Because scaling is
+    affine, the predictions equal those of an unscaled fit.
+    """
+
+    def __init__(self, scaler: ColumnScalerModel, model: LeastSquaresModel, target: str, prediction: str):
+        self.scaler, self.model, self.target, self.prediction = scaler, model, target, prediction
+
+    def prediction_column(self) -> Column:
+        """The prediction in target units as one expression of the raw columns."""
+        stats = self.scaler.statistics()
+        expr = F.lit(self.model.getOrDefault(self.model.intercept))
+        for name, b in zip(self.model.getFeatureCols(), self.model.getOrDefault(self.model.coefficients)):
+            x = F.col(name).cast("double")
+            if name in stats:
+                m, sd = stats[name]
+                x = (x - F.lit(m)) / F.lit(sd)
+            expr = expr + F.lit(b) * x
+        m, sd = stats[self.target]
+        return expr * F.lit(sd) + F.lit(m)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with the prediction in original units added; inputs unchanged."""
+        return df.withColumn(self.prediction, self.prediction_column())
+
+
+def fit_scaled_target(
+    df: DataFrame, features: Sequence[str], target: str, scale_cols: Sequence[str], prediction: str = "prediction"
+) -> ScaledTargetModel:
+    """Standardise ``scale_cols`` and the target, fit least squares, report original units."""
+    scaler = ColumnScaler(inputCols=[*scale_cols, target], method="standard").fit(df)
+    model = fit_linear(scaler.transform(df), features, target, prediction="_scaled_pred")
+    return ScaledTargetModel(scaler, model, target, prediction)
+
+
+def regression_pipeline(
+    features: Sequence[str], target: str, scale_cols: Sequence[str], prediction: str = "prediction"
+):
+    """A ``Pipeline`` of a standard scaler and least squares, fitted and saved as one unit."""
+    from pyspark.ml import Pipeline
+
+    return Pipeline(
+        stages=[
+            ColumnScaler(inputCols=list(scale_cols), method="standard"),
+            LeastSquares(featureCols=list(features), labelCol=target, predictionCol=prediction),
+        ]
+    )
+
+
 def coefficient_table(model: LeastSquaresModel, spark) -> DataFrame:
     """One row per term: the intercept and each feature with its coefficient."""
     return spark.createDataFrame(model.terms(), "term string, coefficient double")

@@ -152,3 +152,13 @@ def scale_standard(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def scale_robust(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return ColumnScaler(inputCols=list(cols), method="robust").fit(df).transform(df)
+
+
+def apply_scaler(model: ColumnScalerModel, df: DataFrame) -> DataFrame:
+    """Scale ``df`` with statistics fitted elsewhere; other columns pass through."""
+    return model.transform(df)
+
+
+def inverse_scale(model: ColumnScalerModel, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Return scaled columns to their original units: ``x * scale + centre``."""
+    return model.inverse(df, cols)

@@ -84,6 +84,19 @@ def distinct_values(df: DataFrame, col: str, order_by: str | None = None, name:
     return df.groupBy(col).agg(F.min(order_by).alias(name))
 
 
+def count_distinct(df: DataFrame, cols: Sequence[str] | str, name: str = "n_distinct") -> DataFrame:
+    """Exact number of distinct non-missing values (or tuples) in one row."""
+    return df.agg(F.count_distinct(*[F.col(c) for c in _cols(cols)]).alias(name))
+
+
+def segment_profile(df: DataFrame, segment: str, x: str, values: Sequence[str]) -> DataFrame:
+    """Mean of several measures by ``x`` within each segment, in one grouping.
+
+    One pass replaces a filter-and-average loop over the segments.
+    """
+    return df.groupBy(segment, x).agg(*[F.avg(v).alias(f"mean_{v}") for v in values])
+
+
 def column_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Whole-table minimum and maximum of each column, in one row."""
     aggs = []

@@ -193,8 +193,43 @@ def take_rows(
     return F.broadcast(requests).join(rows, "_pos").drop("_pos")
 
 
-def rows_by_label(df: DataFrame, key: str, labels: Sequence | None = None, lo=None, hi=None) -> DataFrame:
-    """Rows by label list, or by a label range that includes both ends."""
+# Column metadata flag naming the row-label column(s) of a frame.
+ROW_LABEL_FLAG = "row_label"
+
+
+def set_index(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
+    """Mark ``cols`` as the row label; rows and values are unchanged.
+
+    The label is column metadata, so this costs no shuffle and needs no
+    uniqueness.  ``rows_by_label`` uses the marked column when no key is
+    given.
+    """
+    names = [cols] if isinstance(cols, str) else list(cols)
+    return df.select(
+        *[
+            F.col(f.name).alias(f.name, metadata={**f.metadata, ROW_LABEL_FLAG: True})
+            if f.name in names
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def label_columns(df: DataFrame) -> list[str]:
+    """Columns marked as the row label by ``set_index``."""
+    return [f.name for f in df.schema.fields if f.metadata.get(ROW_LABEL_FLAG)]
+
+
+def rows_by_label(df: DataFrame, key: str | None = None, labels: Sequence | None = None, lo=None, hi=None) -> DataFrame:
+    """Rows by label list, or by a label range that includes both ends.
+
+    ``key`` defaults to the column marked by ``set_index``.
+    """
+    if key is None:
+        marked = label_columns(df)
+        if len(marked) != 1:
+            raise ValueError("give key, or mark exactly one label column with set_index")
+        key = marked[0]
     if labels is not None:
         return df.where(F.col(key).isin(list(labels)))
     cond = F.lit(True)

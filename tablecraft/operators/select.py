@@ -98,3 +98,27 @@ def check_invariant(df: DataFrame, lhs: Column, rhs: Column, keep: str = "breaks
     """
     ok = F.coalesce(lhs == rhs, F.lit(False))
     return df.where(~ok) if keep == "breaks" else df.where(ok)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast named columns (``name -> Spark type``); other columns pass through.
+
+    Casts follow the session's ANSI setting: with ANSI on, text that does not
+    convert is an error rather than a silent NULL.
+    """
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def arithmetic(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add or replace columns computed from others, in one projection.
+
+    Build the expressions with ``+``, ``-``, ``*``, ``safe_divide`` and
+    ``F.sqrt``; all are evaluated against the input row, so one expression
+    never sees another's result.
+    """
+    return df.withColumns(exprs)
+
+
+def safe_divide(a: Column, b: Column) -> Column:
+    """``a / b`` as a DOUBLE, NULL when ``b`` is 0 or missing."""
+    return F.try_divide(a.cast("double"), b.cast("double"))

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.models.reduce import principal_components, projection
-from tablecraft.models.regression import LeastSquares, coefficient_table, fit_linear, regression_error
+from tablecraft.models.regression import (
+    coefficient_table,
+    fit_linear,
+    fit_scaled_target,
+    impute_by_regression,
+    regression_error,
+    regression_pipeline,
+)
 from tablecraft.models.scaling import ColumnScaler
 from tablecraft.models.split import train_test_split
 from tablecraft.plans.readings import parsed_readings, unique_readings, valid_readings, with_features
@@ -166,22 +173,13 @@ def demand_regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_scaled_target_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on standardised features and target; predictions back in rental units."""
     rows = model_rows(spark, data_dir)
-    scaler = ColumnScaler(inputCols=[*WEATHER, "count"], method="standard").fit(rows)
-    scaled = scaler.transform(rows)
-    model = fit_linear(scaled, FEATURES, "count", prediction="_pred_scaled")
-    return model.transform(scaled).select(
-        "reading_id", scaler.unscale_column("_pred_scaled", source="count").alias("count_pred")
-    )
+    model = fit_scaled_target(rows, FEATURES, "count", WEATHER, prediction="count_pred")
+    return model.transform(rows).select("reading_id", "count_pred")
 
 
 def rental_pipeline() -> Pipeline:
     """Scaler and least squares fitted and saved as one unit."""
-    return Pipeline(
-        stages=[
-            ColumnScaler(inputCols=WEATHER, method="standard"),
-            LeastSquares(featureCols=FEATURES, labelCol="count", predictionCol="count_pred"),
-        ]
-    )
+    return regression_pipeline(FEATURES, "count", WEATHER, prediction="count_pred")
 
 
 def demand_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,17 +211,8 @@ def windspeed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor; it is applied only where the wind speed is 0.
     """
     rows = with_features(parsed_readings(readings(spark, data_dir), _RAW))
-    measured = rows.where(F.col("windspeed") != 0).dropna(
-        subset=[c for c in MEASURED_FEATURES if c in WIND_PREDICTORS]
-    )
-    model = fit_linear(measured, WIND_PREDICTORS, "windspeed", prediction="_wind_pred")
-    scored = model.transform(rows)
-    zero = F.coalesce(F.col("windspeed") == 0, F.lit(False))
-    return scored.select(
-        "reading_id",
-        F.when(zero, _null_if_missing("_wind_pred", WIND_PREDICTORS)).otherwise(F.col("windspeed")).alias("windspeed"),
-        zero.alias("imputed"),
-    )
+    imputed = impute_by_regression(rows, "windspeed", WIND_PREDICTORS, sentinel=0, flag="imputed")
+    return imputed.select("reading_id", "windspeed", "imputed")
 
 
 def demand_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.plans import demand_stats as ds
 from tablecraft.plans import readings as rd
+from tablecraft.sources.tables import readings
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -57,3 +59,40 @@ JOBS = [
 def test_job_matches_sql(spark, module, name, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(getattr(module, name)(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_approx_quantiles_within_rank_error(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = {r.station_id: r for r in ds.station_approx_quantiles(spark, data_dir).collect()}
+    u = rd.unique_readings(readings(spark, data_dir), ["station_id", "count"]).where("count IS NOT NULL")
+    counts = u.toPandas().groupby("station_id")["count"].apply(lambda s: sorted(s.tolist())).to_dict()
+    assert got.keys() == counts.keys()
+    for station, values in counts.items():
+        row = got[station]
+        n = len(values)
+        assert row.n == n
+        for p, v in ((0.5, row.approx_median), (0.9, row.approx_p90)):
+            assert v in values
+            # Ranks (1-based) that value v occupies in the sorted counts.
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            target = p * n
+            assert min(abs(r - target) for r in (lo, hi)) <= 0.01 * n + 1 or lo <= target <= hi
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_active_counters_within_five_percent(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = {r.reading_date: r.approx_counters for r in ds.daily_active_counters_approx(spark, data_dir).collect()}
+    exact = (
+        readings(spark, data_dir)
+        .select(rd.reading_hour().alias("h"), "station_id", "counter_no")
+        .where("h IS NOT NULL")
+        .groupBy(F.to_date("h").alias("d"))
+        .agg(F.count_distinct("station_id", "counter_no").alias("n"))
+        .collect()
+    )
+    assert len(got) == len(exact)
+    for r in exact:
+        assert abs(got[r.d] - r.n) <= 0.05 * r.n
