@@ -29,7 +29,7 @@ the validity of a copy does not depend on when it arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -57,8 +57,17 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _month_key(year: Column, month: Column) -> Column:
+    return year * 100 + month
+
+
 def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Publish the new readings of one micro-batch (see the module notes)."""
+    """Publish the new readings of one micro-batch (see the module notes).
+
+    The (year, month) partitions the batch touches -- a handful, bounded by
+    the calendar -- are fetched first and become a static partition filter
+    on the published table, so only those partitions' ids are read.
+    """
     spark = batch.sparkSession
     checked = validate(batch.distinct())
     valid = (
@@ -72,9 +81,9 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     )
     published = _existing(spark, clean_path)
     if published is not None:
-        touched = valid.select("year", "month").distinct()
-        known = published.select("reading_id", "year", "month").join(touched, ["year", "month"], "left_semi")
-        valid = valid.join(known.select("reading_id"), "reading_id", "left_anti")
+        months = [r[0] for r in valid.select(_month_key(F.col("year"), F.col("month"))).distinct().collect()]
+        known = published.where(_month_key(F.col("year"), F.col("month")).isin(months)).select("reading_id")
+        valid = valid.join(known, "reading_id", "left_anti")
     quarantined = _existing(spark, quarantine_path)
     if quarantined is not None:
         rejected = rejected.join(quarantined.select("reading_id"), "reading_id", "left_anti")
@@ -113,7 +122,7 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
         .select(
             "reading_id",
             hour_start(F.col("_rdate")).alias("hour_start"),
-            (F.year("_rdate") * 100 + F.month("_rdate")).alias("reading_month"),
+            _month_key(F.year("_rdate"), F.month("_rdate")).alias("reading_month"),
             "count",
             "casual",
             "registered",
@@ -123,8 +132,8 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
     seen = _existing(spark, seen_path)
     fresh = parsed
     if seen is not None:
-        months = parsed.select("reading_month").distinct()
-        earlier = seen.where(F.col("epoch") < epoch).join(months, "reading_month", "left_semi")
+        months = [r[0] for r in parsed.select("reading_month").distinct().collect()]
+        earlier = seen.where(F.col("reading_month").isin(months) & (F.col("epoch") < epoch))
         fresh = parsed.join(earlier.select("reading_id"), "reading_id", "left_anti")
     increments = fresh.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_readings"),

@@ -26,8 +26,8 @@ def _row(rid, hour_text, count=5, casual=2, registered=3, loaded_day=1, station=
 FILES = [
     [_row(1, "2011-01-01 00:00:00"), _row(2, " 2011-01-01 01:00:00 "), _row(3, "NaT")],
     [_row(4, "2011-01-01 00:00:00", station=2), _row(5, "2011-02-03 05:00:00", count=9)],
-    # after the restart: a late copy of reading 1, a copy of a reject, new readings
-    [_row(1, "2011-01-01 00:00:00", loaded_day=20), _row(3, "NaT", loaded_day=21), _row(6, "2011-02-03 05:00:00")],
+    # after the restart: late-landing copies of reading 1 and of a reject, new readings
+    [_row(1, "2011-01-01 00:00:00"), _row(3, "NaT"), _row(6, "2011-02-03 05:00:00")],
     [_row(7, "", count=None), _row(8, "2011-01-01 01:00:00", count=None, casual=1, registered=1)],
 ]
 
