@@ -7,6 +7,14 @@ Forward and backward fills are window functions over a series key.  A
 series is bounded by its time span, so partitioning by the series key never
 puts an unbounded group in one task.  The backward fill is the forward fill
 with the order reversed, which avoids an unbounded-following frame.
+
+Without a series key the whole table is one ordered series.  A window with
+no partition would send every row to one task, so the fill runs in range
+buckets of the order key instead: rows are range-partitioned and
+checkpointed (the buckets must not change if a task is recomputed), each
+bucket is filled on its own, and a gap at the start of a bucket takes the
+last known value of the nearest earlier bucket from a table of one row per
+bucket, which is broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregate import exact_quantiles, mode_value
+from tablecraft.session import ensure_checkpoint_dir
 
 
 def null_count(cols: Sequence[str]) -> Column:
@@ -106,19 +115,77 @@ def _fill(df: DataFrame, cols, order_by, partition_by, reverse: bool, flag: str
     return out.withColumns({c: F.col(f"_filled_{c}") for c in cols}).drop(*[f"_filled_{c}" for c in cols])
 
 
+def _fill_global(
+    df: DataFrame, cols: list[str], order_by: list[str], reverse: bool, flag: str | None, num_buckets: int | None
+) -> DataFrame:
+    """Fill over the whole table in one order, bucket by bucket (see the module notes)."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if num_buckets is None:
+        num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).desc_nulls_first() if reverse else F.col(c).asc_nulls_last() for c in order_by]
+    tagged = (
+        df.repartitionByRange(max(1, num_buckets), *keys)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    filled = _fill(tagged, cols, order_by, ["_bucket"], reverse, None)
+    # Last known value of each column per bucket, in fill order.
+    position = F.struct(*[F.col(c) for c in order_by])
+    last_known = []
+    for c in cols:
+        known = F.when(F.col(c).isNotNull(), position)
+        pick = F.min_by(F.col(c), known) if reverse else F.max_by(F.col(c), known)
+        last_known.append(pick.alias(c))
+    edges = tagged.groupBy("_bucket").agg(*last_known)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket: bounded by num_buckets, safe to broadcast.
+    carry = edges.select(
+        "_bucket", *[F.last(F.col(c), ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in cols]
+    )
+    out = filled.join(F.broadcast(carry), "_bucket", "left")
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in cols})
+    if flag:
+        # A value was filled where the input was missing and the output is not.
+        any_filled = None
+        for c in cols:
+            term = F.col(f"_was_null_{c}") & F.col(c).isNotNull()
+            any_filled = term if any_filled is None else any_filled | term
+        out = out.withColumn(flag, any_filled)
+    return out.drop("_bucket", *[f"_carry_{c}" for c in cols], *[f"_was_null_{c}" for c in cols])
+
+
+def _fill_any(df, cols, order_by, partition_by, reverse, flag, num_buckets):
+    cols, order_by = list(cols), list(order_by)
+    if partition_by:
+        return _fill(df, cols, order_by, list(partition_by), reverse, flag)
+    marked = df.withColumns({f"_was_null_{c}": F.col(c).isNull() for c in cols}) if flag else df
+    return _fill_global(marked, cols, order_by, reverse, flag, num_buckets)
+
+
 def forward_fill(
-    df: DataFrame, cols: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str], flag: str | None = None
+    df: DataFrame,
+    cols: Sequence[str],
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    flag: str | None = None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
-    """Carry the last known value forward within each series; leading gaps stay."""
-    if not partition_by:
-        raise ValueError("a series key is required; an unpartitioned window runs in one task")
-    return _fill(df, list(cols), list(order_by), list(partition_by), False, flag)
+    """Carry the last known value forward within each series; leading gaps stay.
+
+    With no ``partition_by`` the whole table is one series; the order should
+    then be unique.
+    """
+    return _fill_any(df, cols, order_by, partition_by, False, flag, num_buckets)
 
 
 def backward_fill(
-    df: DataFrame, cols: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str], flag: str | None = None
+    df: DataFrame,
+    cols: Sequence[str],
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    flag: str | None = None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
     """Carry the next known value back within each series; trailing gaps stay."""
-    if not partition_by:
-        raise ValueError("a series key is required; an unpartitioned window runs in one task")
-    return _fill(df, list(cols), list(order_by), list(partition_by), True, flag)
+    return _fill_any(df, cols, order_by, partition_by, True, flag, num_buckets)

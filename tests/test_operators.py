@@ -135,3 +135,25 @@ def test_bootstrap_interval_is_stable_and_near_normal_theory(spark):
         half = 1.959964 * sample.std(ddof=1) / math.sqrt(len(sample))
         assert a.lower < a.mean < a.upper
         assert math.isclose(a.upper - a.lower, 2 * half, rel_tol=0.2)
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_global_fill_matches_pandas(spark, reverse):
+    from tablecraft.operators.missing import backward_fill, forward_fill
+
+    rng = np.random.default_rng(11)
+    n = 400
+    values = rng.integers(0, 100, n).astype(float)
+    values[rng.random(n) < 0.5] = np.nan
+    values[:40] = np.nan  # a run of gaps longer than one bucket
+    values[150:260] = np.nan
+    pdf = pd.DataFrame({"t": np.arange(n), "v": values})
+    df = spark.createDataFrame(pdf).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    fill = backward_fill if reverse else forward_fill
+    out = fill(df.repartition(7), ["v"], ["t"], flag="filled", num_buckets=12).toPandas().sort_values("t")
+    want = pdf["v"].bfill() if reverse else pdf["v"].ffill()
+    got = out["v"].to_numpy(dtype=float)
+    assert np.array_equal(np.isnan(got), np.isnan(want.to_numpy())), "gaps differ"
+    assert np.allclose(got[~np.isnan(got)], want.to_numpy()[~np.isnan(got)])
+    expected_flag = pdf["v"].isna() & want.notna()
+    assert (out["filled"].to_numpy() == expected_flag.to_numpy()).all()
