@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.models.reduce import principal_components, projection
+from tablecraft.models.reduce import principal_components, projection, reduce_collinear
 from tablecraft.models.regression import (
     coefficient_table,
     fit_linear,
@@ -201,6 +201,26 @@ def weather_principal_components(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+WEATHER_FEATURES_COMBINED_SQL = """
+WITH u AS (SELECT DISTINCT ON (reading_id) reading_id, temp, atemp FROM hourly_demand),
+s AS (SELECT avg(temp) AS mt, CASE WHEN coalesce(stddev_pop(temp), 0) = 0 THEN 1 ELSE stddev_pop(temp) END AS st,
+             avg(atemp) AS ma, CASE WHEN coalesce(stddev_pop(atemp), 0) = 0 THEN 1 ELSE stddev_pop(atemp) END AS sa
+      FROM u)
+SELECT reading_id, ((temp - mt) / st + (atemp - ma) / sa) / 2 AS temp_atemp FROM u, s
+"""
+
+
+def weather_features_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air and felt temperature, strongly collinear, combined into one feature.
+
+    Each is standardised by its mean and population deviation over the unique
+    readings; ``temp_atemp`` is the mean of the two z-scores (NULL where
+    either is missing).
+    """
+    u = unique_readings(readings(spark, data_dir), ["temp", "atemp"])
+    return reduce_collinear(u, ["temp", "atemp"], method="mean", name="temp_atemp").select("reading_id", "temp_atemp")
+
+
 WIND_PREDICTORS = [f for f in FEATURES if f != "windspeed"]
 
 

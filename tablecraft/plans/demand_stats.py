@@ -69,6 +69,28 @@ def hourly_profile_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+HOURLY_PROFILE_BY_SEASON_SQL = (
+    _P
+    + """
+SELECT season, CAST(hour(rdate) AS INTEGER) AS hour, avg("count") AS mean_count,
+       avg(casual) AS mean_casual, avg(registered) AS mean_registered
+FROM p GROUP BY 1, 2
+"""
+)
+
+
+def hourly_profile_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rentals by hour of day within each season, in one grouping pass.
+
+    The same table a per-season filter-and-average loop would build, from a
+    single aggregation over the unique readings whose hour parses.
+    """
+    base = parsed_readings(readings(spark, data_dir), ["season", "casual", "registered", "count"])
+    return agg.segment_profile(
+        base.withColumn("hour", F.hour("rdate")), "season", "hour", ["count", "casual", "registered"]
+    )
+
+
 def _humidity_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_readings(readings(spark, data_dir), ["station_id", "counter_no", "humidity"])
 

@@ -51,6 +51,7 @@ JOBS = [
     (ds, "demand_scatter_density", ds.DEMAND_SCATTER_DENSITY_SQL),
     (ds, "district_rentals", ds.DISTRICT_RENTALS_SQL),
     (ds, "demand_day_type_rowwise", ds.DEMAND_DAY_TYPE_ROWWISE_SQL),
+    (ds, "hourly_profile_by_season", ds.HOURLY_PROFILE_BY_SEASON_SQL),
 ]
 
 

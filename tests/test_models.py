@@ -20,6 +20,7 @@ SCALE_JOBS = [
     ("demand_scale_standard", dm.DEMAND_SCALE_STANDARD_SQL),
     ("demand_scale_robust", dm.DEMAND_SCALE_ROBUST_SQL),
     ("holdout_scaled_features", dm.HOLDOUT_SCALED_FEATURES_SQL),
+    ("weather_features_combined", dm.WEATHER_FEATURES_COMBINED_SQL),
 ]
 
 
