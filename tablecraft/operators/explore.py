@@ -233,18 +233,33 @@ def pearson(a: str, b: str) -> Column:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Strict lower triangle of Pearson correlations as ``(col_a, col_b, r)`` rows.
 
-    ``col_b`` is earlier than ``col_a`` in ``cols``.  All pairs are one
-    aggregate over one scan.
+    ``col_b`` is earlier than ``col_a`` in ``cols``.  Each row is unfolded
+    into one ``(pair, x, y)`` cell per column pair and the cells are
+    aggregated by pair: three co-moment aggregates that compile into one
+    generated loop, where a single aggregate with three per pair would be too
+    wide to compile.  Still one scan, combined per task before the shuffle.
     """
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
-    row = df.agg(*[pearson(a, b).alias(f"_r{k}") for k, (a, b) in enumerate(pairs)])
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
     cells = F.array(
         *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_r{k}").alias("r"))
+            F.struct(F.lit(k).alias("_k"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
             for k, (a, b) in enumerate(pairs)
         ]
     )
-    return row.select(F.inline(cells))
+    sums = df.select(F.inline(cells)).groupBy("_k").agg(
+        F.regr_sxy("_y", "_x").alias("_sxy"), F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy")
+    )
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    # Every pair appears, even when no row reaches it (r is then NULL).
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("_k"))
+    return every.join(sums, "_k", "left").select(
+        F.element_at(names_a, F.col("_k") + 1).alias("col_a"),
+        F.element_at(names_b, F.col("_k") + 1).alias("col_b"),
+        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))).alias("r"),
+    )
 
 
 def collinear_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:
