@@ -64,9 +64,9 @@ def _month_key(year: Column, month: Column) -> Column:
 def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Publish the new readings of one micro-batch (see the module notes).
 
-    The (year, month) partitions the batch touches -- a handful, bounded by
-    the calendar -- are fetched first and become a static partition filter
-    on the published table, so only those partitions' ids are read.
+    Only the ids in the (year, month) partitions the batch touches are read
+    from the published table: the semi-join on the partition columns lets
+    dynamic partition pruning skip the others.
     """
     spark = batch.sparkSession
     checked = validate(batch.distinct())
@@ -81,9 +81,9 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     )
     published = _existing(spark, clean_path)
     if published is not None:
-        months = [r[0] for r in valid.select(_month_key(F.col("year"), F.col("month"))).distinct().collect()]
-        known = published.where(_month_key(F.col("year"), F.col("month")).isin(months)).select("reading_id")
-        valid = valid.join(known, "reading_id", "left_anti")
+        touched = valid.select("year", "month").distinct()
+        known = published.select("reading_id", "year", "month").join(touched, ["year", "month"], "left_semi")
+        valid = valid.join(known.select("reading_id"), "reading_id", "left_anti")
     quarantined = _existing(spark, quarantine_path)
     if quarantined is not None:
         rejected = rejected.join(quarantined.select("reading_id"), "reading_id", "left_anti")
@@ -132,8 +132,8 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
     seen = _existing(spark, seen_path)
     fresh = parsed
     if seen is not None:
-        months = [r[0] for r in parsed.select("reading_month").distinct().collect()]
-        earlier = seen.where(F.col("reading_month").isin(months) & (F.col("epoch") < epoch))
+        months = parsed.select("reading_month").distinct()
+        earlier = seen.where(F.col("epoch") < epoch).join(months, "reading_month", "left_semi")
         fresh = parsed.join(earlier.select("reading_id"), "reading_id", "left_anti")
     increments = fresh.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_readings"),
