@@ -10,7 +10,7 @@ and every analysis builds on them:
 * ``rejection_reason`` -- the first validation rule a reading breaks;
 * ``valid_readings``   -- unique readings that pass every rule.
 
-De-duplication is one hash shuffle on ``reading_id``, which is evenly spread.
+De-duplication is one hash aggregate, combined before its shuffle.
 Callers pass the columns they need, so only those travel through it; the
 hub station's tenth of all rows is split across reading ids like any other.
 """
@@ -63,19 +63,18 @@ def unique_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """One row per ``reading_id``; only ``cols`` (plus the id) are kept.
 
     Re-delivered readings are exact copies, so removing them is a
-    ``distinct`` over the projected columns, run after one hash shuffle on
-    ``reading_id``.  That partitioning already satisfies the aggregate, so
-    there is a single exchange and no map-side hash table: copies are a
-    fraction of a per cent of the rows, so combining before the shuffle
-    would cost a hash-map insert per row and save almost nothing.  (A
-    ``dropDuplicates`` on the id alone would carry the hour text in a
-    ``first`` buffer, which forces a sort-based aggregate, about twice as
-    slow here.)
+    ``distinct`` over the projected columns: a hash aggregate keyed on every
+    column.  Its partial step runs before the shuffle, so however often one
+    reading is re-delivered, each input task sends at most one copy of it;
+    a reading delivered a billion times costs no more in the shuffle than
+    one delivered twice.  (A ``dropDuplicates`` on the id alone would carry
+    the hour text in a ``first`` buffer, which forces a sort-based
+    aggregate.)
     """
     if cols is not None:
         keep = ["reading_id", *[c for c in cols if c != "reading_id"]]
         raw = raw.select(*keep)
-    return raw.repartition("reading_id").distinct()
+    return raw.distinct()
 
 
 def parsed_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
