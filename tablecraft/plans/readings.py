@@ -169,6 +169,10 @@ def publish_readings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(F.col("reason").isNull(), F.year("rdate")).alias("year"),
         F.when(F.col("reason").isNull(), F.month("rdate")).alias("month"),
     )
+    # Rebalance on the partition columns so each month is written as a few
+    # right-sized files (adaptive execution splits a large month) instead
+    # of one small file per de-duplication task and month.
+    staged = staged.hint("rebalance", "outcome", "year", "month")
     staged.write.mode("errorifexists").partitionBy("outcome", "year", "month").parquet(out_dir)
     return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=rejected"
 
@@ -313,7 +317,9 @@ def apply_corrections(spark: SparkSession, clean_path: str, corr: DataFrame, wor
     unknown.write.mode("errorifexists").parquet(reports["unknown"])
     invalid_corrections(corr).write.mode("errorifexists").parquet(reports["invalid"])
     staging = f"{work_dir}/staged-partitions"
-    updated.write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
+    updated.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(
+        staging
+    )
     (
         spark.read.parquet(staging)
         .select(*clean.columns)
