@@ -87,7 +87,7 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     quarantined = _existing(spark, quarantine_path)
     if quarantined is not None:
         rejected = rejected.join(quarantined.select("reading_id"), "reading_id", "left_anti")
-    valid.write.mode("append").partitionBy("year", "month").parquet(clean_path)
+    valid.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(clean_path)
     rejected.write.mode("append").parquet(quarantine_path)
 
 
@@ -150,6 +150,7 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
     )
     (
         fresh.select("reading_id", "reading_month", F.lit(epoch).alias("epoch"))
+        .hint("rebalance", "reading_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("reading_month", "epoch")
