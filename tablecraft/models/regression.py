@@ -166,6 +166,7 @@ def impute_by_regression(
     sentinel: float = 0,
     fit_on: DataFrame | None = None,
     flag: str | None = None,
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace ``sentinel`` values of ``col`` by a least-squares prediction.
 
@@ -173,11 +174,16 @@ def impute_by_regression(
     is present and not the sentinel and every feature is present; it is
     applied to ``df`` where ``col`` equals the sentinel.  Predictions are not
     clipped; a row with a missing feature gets NULL.  ``flag`` names an
-    optional BOOLEAN column marking replaced values.
+    optional BOOLEAN column marking replaced values.  ``required`` narrows
+    the missing-value check on training rows to the features that can be
+    missing (derived columns that never are need not be checked, which
+    keeps their expressions out of the pushed-down filter); the fit itself
+    still skips any incomplete row.
     """
     features = list(features)
     source = df if fit_on is None else fit_on
-    train = source.where(F.col(col) != F.lit(sentinel)).dropna(subset=features)
+    check = features if required is None else list(required)
+    train = source.where(F.col(col) != F.lit(sentinel)).dropna(subset=check)
     model = fit_linear(train, features, col, prediction="_imputed")
     hit = F.coalesce(F.col(col) == F.lit(sentinel), F.lit(False))
     missing = F.lit(False)

@@ -231,7 +231,14 @@ def windspeed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     predictor; it is applied only where the wind speed is 0.
     """
     rows = with_features(parsed_readings(readings(spark, data_dir), _RAW))
-    imputed = impute_by_regression(rows, "windspeed", WIND_PREDICTORS, sentinel=0, flag="imputed")
+    imputed = impute_by_regression(
+        rows,
+        "windspeed",
+        WIND_PREDICTORS,
+        sentinel=0,
+        flag="imputed",
+        required=[c for c in MEASURED_FEATURES if c in WIND_PREDICTORS],
+    )
     return imputed.select("reading_id", "windspeed", "imputed")
 
 
