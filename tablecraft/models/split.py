@@ -76,12 +76,23 @@ def kth_smallest(df: DataFrame, key: str, seed: int, k: int) -> tuple[int, objec
 
 
 def train_test_split(
-    df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 4548, name: str = "is_test"
+    df: DataFrame,
+    key: str,
+    test_fraction: float = 0.2,
+    seed: int = 4548,
+    name: str = "is_test",
+    exact: bool = True,
 ) -> DataFrame:
     """Add ``name``: TRUE for exactly ``ceil(n * test_fraction)`` rows chosen by hash.
 
-    ``key`` must be unique and non-null.
+    ``key`` must be unique and non-null.  With ``exact=False`` a row is a
+    test row when its hash, read as a fraction of the hash range, is below
+    ``test_fraction``: no count and no pass over the data, and the same
+    rows on every run, but the test size is only close to the fraction.
     """
+    if not exact:
+        unit = (_unsigned(split_hash(key, seed)) / _dec(2**64)).cast("double")
+        return df.withColumn(name, unit < F.lit(float(test_fraction)))
     n = df.count()
     k = math.ceil(n * test_fraction)
     cut = kth_smallest(df, key, seed, k)

@@ -154,3 +154,12 @@ def test_windspeed_imputation_replaces_only_zeros(spark, tiny_dir):
     kept = joined[joined.w0 != 0]
     assert (kept.windspeed == kept.w0).all() and not kept.imputed.any()
     assert joined[joined.w0 == 0].imputed.all()
+
+
+def test_hash_threshold_split_is_close_and_stable(spark):
+    df = spark.range(0, 20000).withColumnRenamed("id", "key")
+    out = train_test_split(df, "key", 0.2, seed=5, exact=False)
+    n_test = out.where("is_test").count()
+    assert abs(n_test - 4000) < 4 * math.sqrt(20000 * 0.2 * 0.8)
+    again = train_test_split(df.repartition(7), "key", 0.2, seed=5, exact=False)
+    assert sorted(r.key for r in out.where("is_test").collect()) == sorted(r.key for r in again.where("is_test").collect())
