@@ -123,26 +123,21 @@ def mode_value(
     return out.select(*cols)
 
 
-def exact_quantiles(
-    df: DataFrame,
+def value_frequencies(df: DataFrame, keys: Sequence[str] | str | None, value: str) -> DataFrame:
+    """Rows counted per ``(group, value)`` as ``_v`` (DOUBLE) and ``_c``; missing values dropped."""
+    keys = _cols(keys)
+    v = F.col(value).cast("double")
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def quantiles_from_frequencies(
+    freq: DataFrame,
     keys: Sequence[str] | str | None,
-    value: str,
     probs: Mapping[str, float],
     count_name: str | None = "n",
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per group.
-
-    ``probs`` maps output names to probabilities.  Missing values are
-    ignored; a group whose values are all missing is absent.  The value
-    column is compared as DOUBLE.
-    """
+    """Exact interpolated quantiles from a ``value_frequencies`` table."""
     keys = _cols(keys)
-    v = F.col(value).cast("double")
-    freq = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
     w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     running = freq.select(
         *keys,
@@ -168,6 +163,22 @@ def exact_quantiles(
     return grouped.select(*out)
 
 
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str] | str | None,
+    value: str,
+    probs: Mapping[str, float],
+    count_name: str | None = "n",
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per group.
+
+    ``probs`` maps output names to probabilities.  Missing values are
+    ignored; a group whose values are all missing is absent.  The value
+    column is compared as DOUBLE.
+    """
+    return quantiles_from_frequencies(value_frequencies(df, keys, value), keys, probs, count_name)
+
+
 def quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
     """Whole-table exact quantiles, one column ``q<percent>`` per probability."""
     return exact_quantiles(df, None, col, {f"q{round(p * 100)}": p for p in probs})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecraft.operators.aggregate import exact_quantiles, mode_value
+from tablecraft.operators.aggregate import mode_value, quantiles_from_frequencies, value_frequencies
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -64,15 +64,29 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     fewer than two values remain.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    long = _long(df, cols, "double").where(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    # One scan: every statistic comes from the value frequencies per column,
+    # which both branches below share (Spark reuses the exchange).
+    freq = value_frequencies(_long(df, cols, "double"), "column_name", "value")
+    first = freq.groupBy("column_name").agg(
+        F.sum("_c").alias("n"),
+        (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
     )
-    quarts = exact_quantiles(long, "column_name", "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, count_name=None)
+    spread = (
+        freq.join(first.select("column_name", F.col("mean").alias("_m")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("_m"), 2)).alias("_ss"))
+    )
+    moments = first.join(spread, "column_name").select(
+        "column_name",
+        "n",
+        "mean",
+        F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"),
+        "min",
+        "max",
+    )
+    quarts = quantiles_from_frequencies(freq, "column_name", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, count_name=None)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(moments, "column_name", "left").join(quarts, "column_name", "left").select(
         "column_name",
