@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.aggregate import exact_quantiles
+from tablecraft.operators.aggregate import exact_quantiles, quantiles_from_frequencies, value_frequencies
 
 
 def _bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
@@ -197,16 +197,17 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] | str, whisker: float
     joined to the quartiles (one row per group).
     """
     by = [by] if isinstance(by, str) else list(by)
-    data = df.where(F.col(value).isNotNull())
-    q = exact_quantiles(data, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_name=None)
+    # One frequency table feeds both the quartiles and the fences.
+    freq = value_frequencies(df, by, value)
+    q = quantiles_from_frequencies(freq, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_name=None)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    freq = data.groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     low = F.col("q1") - F.lit(whisker) * F.col("iqr")
     high = F.col("q3") + F.lit(whisker) * F.col("iqr")
     inside = (F.col("_v") >= low) & (F.col("_v") <= high)
+    observed = F.col("_v").cast(df.schema[value].dataType)
     fences = freq.join(q, by).groupBy(*by).agg(
-        F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
-        F.max(F.when(inside, F.col("_v"))).alias("whisker_high"),
+        F.min(F.when(inside, observed)).alias("whisker_low"),
+        F.max(F.when(inside, observed)).alias("whisker_high"),
         F.sum(F.when(~inside, F.col("_c")).otherwise(0)).cast("long").alias("n_outliers"),
     )
     return q.join(fences, by).select(*by, "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers")
@@ -352,10 +353,10 @@ def bootstrap_interval(
     on every run and any partitioning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    data = df.where(F.col(value).isNotNull())
-    summary = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
-    v = F.col(value).cast("double")
-    freq = data.groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    freq = value_frequencies(df, keys, value)
+    summary = freq.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean")
+    )
     blocks = -(-replicates // block)
     cells = freq.select(
         *keys,
