@@ -11,18 +11,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.llm.additive import quality_scores
 from tablecraft.llm.chosen_path import near_duplicates
 from tablecraft.llm.credentials import find_secrets
 from tablecraft.llm.exact import exact_duplicates
 from tablecraft.llm.pieces import encode_documents
 from tablecraft.llm.repetition import quality_rules
+from tablecraft.llm.suffix_tree import language_scores
 from tablecraft.llm.tokens import count_tokens
+from tablecraft.llm.toxicity import toxicity_scores
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -52,6 +59,21 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules(_documents(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of the corpus."""
+    return language_scores(_documents(spark, data_dir))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labelled ones."""
+    return quality_scores(_documents(spark, data_dir), _labels(spark, data_dir))
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones."""
+    return toxicity_scores(_documents(spark, data_dir), _labels(spark, data_dir))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_documents(spark, data_dir), shingle_words=2)

@@ -98,8 +98,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def word_table(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash every word.  ``lower`` hashes A-Z as a-z.
+def word_table(
+    data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = IS_SPACE
+) -> Words:
+    """Find and hash every word.  ``lower`` hashes A-Z as a-z; ``separators`` marks the bytes between words.
 
     The words of text ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``.
     Equal words have equal hashes in every slice and every task.
@@ -108,7 +110,7 @@ def word_table(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     if not n:
         empty = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), empty, empty, np.zeros(len(offsets), np.int64))
-    space = IS_SPACE[data]
+    space = separators[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     before, after = np.empty(n, bool), np.empty(n, bool)
