@@ -10,17 +10,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecraft.llm.additive import quality_scores
 from tablecraft.llm.chosen_path import near_duplicates
 from tablecraft.llm.credentials import find_secrets
 from tablecraft.llm.exact import exact_duplicates
+from tablecraft.llm.mixing import mix_sources
 from tablecraft.llm.pieces import encode_documents
 from tablecraft.llm.repetition import quality_rules
 from tablecraft.llm.suffix_tree import language_scores
 from tablecraft.llm.tokens import count_tokens
 from tablecraft.llm.toxicity import toxicity_scores
 
+#: Sources that were crawled in bulk; all others are curated.
+CRAWLED = ("src0",)
+#: Target weights of domains and of languages within them; sources of one language weigh the same.
+MIX = {
+    ("crawled",): 0.25,
+    ("curated",): 0.75,
+    **{(d, lang): w for d in ("crawled", "curated") for lang, w in {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}.items()},
+}
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -59,6 +70,17 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules(_documents(spark, data_dir))
 
 
+def mixed_documents(docs: DataFrame, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
+    """Documents mixed to the weights of ``MIX`` by domain, language and source; adds domain and epoch."""
+    domain = F.when(F.col("source").isin(*CRAWLED), "crawled").otherwise("curated")
+    return mix_sources(docs.withColumn("domain", domain), ("domain", "lang", "source"), MIX, share, max_epochs)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents, and how often, make a corpus of the same size with the target mix of sources."""
+    return mixed_documents(_documents(spark, data_dir)).select("doc_id", "domain", "lang", "source", "epoch")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a model of nine tenths of the corpus."""
     return language_scores(_documents(spark, data_dir))

@@ -64,6 +64,23 @@ def map_texts(
     return picked.mapInArrow(run, schema)
 
 
+def where_texts(docs: DataFrame, test: Callable[[pa.Array], np.ndarray], text_col: str = "text") -> DataFrame:
+    """Keep the rows whose text passes ``test``, with all their columns and without moving them.
+
+    ``test`` gets bounded slices of texts, NULL as empty, and returns one truth value each.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(text_col), "")
+            rows = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], ["row", "text"])
+            passed = [np.asarray(test(part)) for _, part in text_slices([rows])]
+            if passed:
+                yield batch.filter(pa.array(np.concatenate(passed)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Yield (ids, texts) of about ``size`` bytes each; a longer text stands alone."""
     for batch in batches:
