@@ -148,7 +148,11 @@ def _told_apart(prints: DataFrame, docs: DataFrame) -> DataFrame | None:
 
 
 def _differing(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Ids of the members whose text is not their leader's, found chunk by chunk."""
+    """Ids of the members whose text is not their leader's, found chunk by chunk.
+
+    Equal chunks of a group collapse where they are read, so a large group of
+    copies sends its text once per task and not once per copy.
+    """
     plain = F.regexp_replace("text", r"[\x20\x09-\x0D]", "")
     count = F.ceil(F.length("plain") / COMPARED_CHARS).cast("int")
     pieces = F.transform(
@@ -159,6 +163,9 @@ def _differing(members: DataFrame, docs: DataFrame) -> DataFrame:
         .select("doc_id", "leader", plain.alias("plain"))
         .select("doc_id", "leader", F.posexplode(pieces).alias("place", "chunk"))
     )
-    own = chunks.where("doc_id != leader")
-    first = chunks.where("doc_id = leader").select("leader", "place", F.col("chunk").alias("expected"))
-    return own.join(first, ["leader", "place"]).where("chunk != expected").select("doc_id").distinct()
+    place = ["leader", "place", "chunk"]
+    seen = chunks.groupBy(place).agg(F.max(F.col("doc_id") == F.col("leader")).alias("expected"))
+    other = seen.where("NOT expected").select(place).checkpoint()
+    if other.isEmpty():
+        return members.select("doc_id").limit(0)
+    return chunks.join(other, place).select("doc_id").distinct()
