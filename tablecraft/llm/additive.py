@@ -226,7 +226,7 @@ def quality_scores(
         return {"doc_id": ids, "features": pa.ListArray.from_arrays(bounds, values.ravel())}
 
     measured = map_texts(docs, read, "doc_id long, features array<double>", id_col, text_col).checkpoint()
-    sample = training_rows(measured, labels, label_col, folds, held_out_fold, max_labelled).toArrow()
+    sample = training_rows(measured, labels, label_col, folds, held_out_fold, max_labelled)
     model = train_additive(_matrix(sample.column("features")), sample.column("label").to_numpy().astype(float))
 
     def score(batches):

@@ -75,7 +75,7 @@ def read_windows(texts: pa.Array) -> Inputs:
     step = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
     at = (words.bounds[:-1][owner] + step * STRIDE)[:, None] + np.arange(WINDOW)
     padded = np.append(number, len(first))
-    windows = padded[np.where(at < words.bounds[1:][owner][:, None], at, len(number))]
+    windows = padded.astype(np.int32)[np.where(at < words.bounds[1:][owner][:, None], at, len(number))]
     return Inputs(hashes, chars, windows, owner)
 
 
@@ -311,7 +311,7 @@ def toxicity_scores(
     threshold: float = 0.7,
     folds: int = 3,
     held_out_fold: int = 1,
-    max_labelled: int = 6_000,
+    max_labelled: int = 4_000,
     max_chars: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -328,7 +328,7 @@ def toxicity_scores(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     short = texts.where(F.length("text") <= max_chars)
-    sample = training_rows(short, labels, label_col, folds, held_out_fold, max_labelled).toArrow()
+    sample = training_rows(short, labels, label_col, folds, held_out_fold, max_labelled)
     model = train_toxicity(_one_array(sample.column("text")), sample.column("label").to_numpy().astype(float))
 
     def score(ids: pa.Array, texts: pa.Array) -> dict:
