@@ -33,7 +33,7 @@ from tablecraft.llm.text import map_texts
 
 BLANK = "▁"
 #: Words whose pieces a worker remembers between slices; those used since the last clearing stay.
-REMEMBERED = 150_000
+REMEMBERED = 80_000
 
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -72,6 +72,7 @@ class PieceCodec:
         self.characters = {p for p in self.ids if len(p) == 1}
         self.halves: dict[str, tuple[str, str]] = {}
         self.apart: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.tested = 0
         self.words: dict[str, tuple[int, ...]] = {}
         self.earlier: dict[str, tuple[int, ...]] = {}
 
@@ -84,8 +85,8 @@ class PieceCodec:
         out = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
         if len(known) > REMEMBERED:
             self.earlier, self.words = known, {}
-        if len(self.apart) > REMEMBERED:
-            self.apart = defaultdict(dict)
+        if self.tested > 4 * REMEMBERED:
+            self.apart, self.tested = defaultdict(dict), 0
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -115,6 +116,7 @@ class PieceCodec:
                 ok = tested.get(piece)
                 if ok is None:
                     ok = tested[piece] = self._stays_apart(last[end - length], piece)
+                    self.tested += 1
                 if ok:
                     last[end], after[end] = piece, apart[piece]
         return _walk_back(word, last)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from tablecraft.llm.text import map_texts
 
 #: Pre-tokens whose counts a worker remembers between slices.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 # Runs of white space in which a blank may not be a cutting point.
 _LONG_SPACE = re.compile(r"\s \s")
