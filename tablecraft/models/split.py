@@ -5,14 +5,9 @@ every row gets a 64-bit hash of ``(seed, key)``; the test part is the
 ``ceil(n * fraction)`` rows with the smallest ``(hash, key)``.  The result
 depends only on the seed and the keys, never on row order or partitioning.
 
-Finding the cut-off needs no sort of the data: the k-th smallest hash is
-located by narrowing histograms.  Each round counts rows per bucket of a
-1024-way split of the current hash range (a tiny aggregate), keeps the
-bucket holding rank k and repeats; once a bucket holds at most
-``COLLECT_LIMIT`` rows they are fetched and the exact cut-off is read off.
-With 64-bit hashes this takes about ``log_1024(n / COLLECT_LIMIT)`` scans
-of the two-column projection, which is checkpointed once so each scan is
-cheap and stable.
+The cut-off is the row of rank k when the keys are numbered by ``(hash, key)``.
+Numbering sorts two narrow columns in range partitions, and only the one
+cut-off row reaches the driver.
 """
 
 from __future__ import annotations
@@ -22,10 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.session import ensure_checkpoint_dir
+from tablecraft.operators.ordering import number_rows
 
-BUCKET_BITS = 10
-COLLECT_LIMIT = 50_000
 _OFFSET = 2**63
 
 
@@ -47,32 +40,11 @@ def kth_smallest(df: DataFrame, key: str, seed: int, k: int) -> tuple[int, objec
     """The ``(hash, key)`` pair of rank ``k`` (1-based) in hash order, or None if k < 1."""
     if k < 1:
         return None
-    ensure_checkpoint_dir(df.sparkSession)
-    hashed = df.select(F.col(key).alias("_key"), split_hash(key, seed).alias("_h")).checkpoint(eager=True)
-    lo, width_bits = 0, 64
-    remaining = k
-    u = _unsigned(F.col("_h"))
-    while True:
-        in_range = hashed.where((u >= _dec(lo)) & (u < _dec(lo + 2**width_bits)))
-        if in_range.count() <= COLLECT_LIMIT:
-            rows = sorted(((r["_h"], r["_key"]) for r in in_range.collect()), key=lambda t: (t[0], t[1]))
-            return rows[remaining - 1]
-        step_bits = max(width_bits - BUCKET_BITS, 0)
-        bucket = F.floor((u - _dec(lo)) / _dec(2**step_bits)).cast("long")
-        counts = sorted(
-            (r["b"], r["n"]) for r in in_range.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
-        )
-        for b, n in counts:
-            if remaining <= n:
-                lo = lo + b * 2**step_bits
-                width_bits = step_bits
-                break
-            remaining -= n
-        else:
-            raise ValueError("rank exceeds the number of rows")
-        if width_bits == 0:
-            rows = sorted(((r["_h"], r["_key"]) for r in in_range.where(u == _dec(lo)).collect()))
-            return rows[remaining - 1]
+    hashed = df.select(F.col(key).alias("_key"), split_hash(key, seed).alias("_h"))
+    row = number_rows(hashed, ["_h", "_key"], name="_rank").where(F.col("_rank") == k - 1).first()
+    if row is None:
+        raise ValueError("rank exceeds the number of rows")
+    return row["_h"], row["_key"]
 
 
 def train_test_split(

@@ -72,9 +72,10 @@ def group_ratio(df: DataFrame, keys: Sequence[str] | str, values: Sequence[str])
 
 
 def value_counts(df: DataFrame, cols: Sequence[str] | str, name: str = "n_rows") -> DataFrame:
-    """Frequency of each value or tuple; rows with a missing key are left out."""
+    """Frequency of each value or tuple, most frequent first; rows with a missing key are left out."""
     cols = _cols(cols)
-    return df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    counts = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    return counts.orderBy(F.col(name).desc(), *cols)
 
 
 def distinct_values(df: DataFrame, col: str, order_by: str | None = None, name: str = "first_seen") -> DataFrame:

@@ -106,7 +106,8 @@ def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
         return data.sparkSession.createDataFrame([], "point_no int, x double, density double")
     n = F.lit(float(stats["n"]))
     lo, hi = F.lit(stats["lo"]), F.lit(stats["hi"])
-    bandwidth = None if stats["s"] is None else stats["s"] * stats["n"] ** -0.2
+    # A constant column has no bandwidth, and NULL densities.
+    bandwidth = None if not stats["s"] else stats["s"] * stats["n"] ** -0.2
     h = F.lit(bandwidth).cast("double")
     step = (hi - lo) / F.lit(float(max(grid - 1, 1)))
     freq = data.groupBy("_t").agg(F.count(F.lit(1)).alias("_c"))

@@ -31,9 +31,6 @@ from tablecraft.session import ensure_checkpoint_dir
 
 OrderSpec = Sequence[str | tuple[str, bool]]
 
-# Up to this many rows, first/last position requests are served by top-k.
-TOP_K_LIMIT = 100_000
-
 
 def _normalise(order_by: OrderSpec) -> list[tuple[str, bool]]:
     spec = []
@@ -148,9 +145,6 @@ def slice_rows(df: DataFrame, order_by: OrderSpec, start: int, stop: int, name:
     """Rows at positions ``start`` up to but not including ``stop``."""
     if start < 0 or stop < start:
         raise ValueError("need 0 <= start <= stop")
-    if stop <= TOP_K_LIMIT:
-        top = _numbered_top(df, order_by, stop, name, reverse=False)
-        return top.where(F.col(name) >= start)
     numbered = number_rows(df, order_by, name=name)
     return numbered.where((F.col(name) >= start) & (F.col(name) < stop))
 
@@ -170,25 +164,11 @@ def take_rows(
     requests = spark.createDataFrame(
         [(i, p) for i, p in enumerate(positions)], f"{name} int, _pos long"
     )
-    forward = [p for p in positions if p >= 0]
-    backward = [-p - 1 for p in positions if p < 0]
-    depth = max(forward + backward, default=-1) + 1
-    parts = []
-    if depth <= TOP_K_LIMIT:
-        if forward:
-            top = _numbered_top(df, order_by, max(forward) + 1, "_rank", reverse=False)
-            parts.append(top.withColumn("_pos", F.col("_rank")))
-        if backward:
-            bottom = _numbered_top(df, order_by, max(backward) + 1, "_rank", reverse=True)
-            parts.append(bottom.withColumn("_pos", -F.col("_rank") - 1))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        rows = rows.drop("_rank")
-    else:
-        numbered = number_rows(df, order_by, name="_rank")
-        total = numbered.agg(F.count(F.lit(1))).scalar()
-        rows = numbered.withColumn("_pos", F.col("_rank")).unionByName(
-            numbered.withColumn("_pos", F.col("_rank") - total)
-        ).drop("_rank")
+    numbered = number_rows(df, order_by, name="_rank")
+    total = numbered.agg(F.count(F.lit(1))).scalar()
+    from_start = numbered.withColumn("_pos", F.col("_rank"))
+    from_end = numbered.withColumn("_pos", F.col("_rank") - total)
+    rows = from_start.unionByName(from_end).drop("_rank")
     # The request list is bounded by the caller's list: safe to broadcast.
     return F.broadcast(requests).join(rows, "_pos").drop("_pos")
 

@@ -182,6 +182,18 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     return spark.read.option("basePath", clean_path).parquet(clean_path)
 
 
+def read_corrected(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The published clean table with ``correction_id``, NULL where no correction applied.
+
+    Only months that held a corrected reading store the column, so the schema
+    is merged over all files.
+    """
+    table = spark.read.option("basePath", clean_path).option("mergeSchema", True).parquet(clean_path)
+    if "correction_id" in table.columns:
+        return table
+    return table.withColumn("correction_id", F.lit(None).cast("long"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the raw readings table.
 
@@ -294,9 +306,7 @@ def apply_corrections(spark: SparkSession, clean_path: str, corr: DataFrame, wor
     corrections are written as reports.  Applying the same corrections again
     leaves the table unchanged.  Returns the report paths.
     """
-    clean = read_clean(spark, clean_path)
-    if "correction_id" not in clean.columns:
-        clean = clean.withColumn("correction_id", F.lit(None).cast("long"))
+    clean = read_corrected(spark, clean_path)
     latest = latest_valid_corrections(corr)
     located = latest.join(clean.select("reading_id", "year", "month"), "reading_id")
     touched = located.select("year", "month").distinct()
@@ -321,7 +331,8 @@ def apply_corrections(spark: SparkSession, clean_path: str, corr: DataFrame, wor
         staging
     )
     (
-        spark.read.parquet(staging)
+        spark.read.schema(clean.schema)
+        .parquet(staging)
         .select(*clean.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -359,7 +370,7 @@ def demand_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "demand-corrections")
     clean_path, _ = publish_readings(readings(spark, data_dir), f"{out}/readings")
     apply_corrections(spark, clean_path, corrections(spark, data_dir), f"{out}/work")
-    return read_clean(spark, clean_path).select("reading_id", "casual", "registered", "count", "correction_id")
+    return read_corrected(spark, clean_path).select("reading_id", "casual", "registered", "count", "correction_id")
 
 
 # ---------------------------------------------------------------------------

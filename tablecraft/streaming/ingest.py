@@ -53,8 +53,11 @@ def readings_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Only a table that was never written counts as empty.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _month_key(year: Column, month: Column) -> Column:

@@ -99,10 +99,7 @@ def test_split_is_exact_and_stable(spark, folder):
     assert a == b
 
 
-def test_split_refines_past_the_collect_limit(spark, monkeypatch):
-    import tablecraft.models.split as split
-
-    monkeypatch.setattr(split, "COLLECT_LIMIT", 50)
+def test_split_takes_the_smallest_hashes(spark):
     df = spark.range(0, 5000).withColumnRenamed("id", "key")
     out = train_test_split(df, "key", 0.3, seed=7)
     assert out.where("is_test").count() == 1500
