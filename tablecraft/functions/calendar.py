@@ -23,19 +23,18 @@ HOUR_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _PATTERN_DIGITS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
 
 
-def _format_regex(fmt: str) -> str:
-    out = []
-    i = 0
+def _layout_rule(fmt: str) -> tuple[str, str]:
+    """The pattern that text in ``fmt`` matches in full, and the replacement that puts it in ISO order."""
+    out, found, i = [], {"yyyy": "1970", "MM": "01", "dd": "01", "HH": "00", "mm": "00", "ss": "00"}, 0
     while i < len(fmt):
-        for token, digits in _PATTERN_DIGITS.items():
-            if fmt.startswith(token, i):
-                out.append(f"[0-9]{{{digits}}}")
-                i += len(token)
-                break
+        token = next((t for t in _PATTERN_DIGITS if fmt.startswith(t, i)), None)
+        if token:
+            out.append(f"([0-9]{{{_PATTERN_DIGITS[token]}}})")
+            found[token] = f"${sum(part.startswith('(') for part in out)}"
         else:
             out.append(re.escape(fmt[i]))
-            i += 1
-    return "^" + "".join(out) + "$"
+        i += len(token or fmt[i])
+    return "^" + "".join(out) + "$", "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}".format(**found)
 
 
 def parse_timestamp(col: Column, fmt: str = HOUR_TEXT_FORMAT, trim: bool = True) -> Column:
@@ -47,10 +46,9 @@ def parse_timestamp(col: Column, fmt: str = HOUR_TEXT_FORMAT, trim: bool = True)
     literal separators are supported.
     """
     text = F.trim(col) if trim else col
-    iso = text
-    if fmt != HOUR_TEXT_FORMAT:
-        iso = F.to_char(F.try_to_timestamp(text, F.lit(fmt)), F.lit(HOUR_TEXT_FORMAT))
-    return F.when(text.rlike(_format_regex(fmt)), iso.try_cast("timestamp_ntz"))
+    pattern, order = _layout_rule(fmt)
+    iso = text if fmt == HOUR_TEXT_FORMAT else F.regexp_replace(text, pattern, order)
+    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
 
 
 def parse_timestamp_strict(col: Column, fmt: str = HOUR_TEXT_FORMAT) -> Column:

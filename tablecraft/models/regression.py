@@ -8,7 +8,7 @@ least-squares routine.  Centring first keeps the sums well conditioned for
 columns such as the year, and the rank-revealing solve gives the
 minimum-norm solution when features are exactly collinear (the day type is
 a linear function of the holiday and working-day flags), so predictions are
-well defined where MLlib's normal-equation solver would stop.
+exact there too, without an iterative solver.
 
 The model scores with a plain linear column expression, so prediction runs
 inside whole-stage code generation.  A row with a missing feature gets a

@@ -6,10 +6,10 @@ than their pre-aggregated size.
 
 Exact quantiles are computed from value frequencies, not from rows: the
 rows are first counted per ``(group, value)`` with map-side combining, and
-only the distinct values of a group, with their counts, are sorted to find
-order statistics.  A group holding a third of all rows but a few thousand
-distinct values therefore costs a few thousand rows in its task.  The
-interpolation is the linear one at position ``p * (n - 1)``, so the first
+only the distinct values, with their counts, are sorted to find order
+statistics.  They are sorted in ranges of group and value, so neither a group
+with a third of all rows nor one with very many distinct values ends up in one
+task.  The interpolation is the linear one at position ``p * (n - 1)``, so the first
 quartile of 1, 2, 3, 4 is 1.75.
 """
 
@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.session import ensure_checkpoint_dir
+
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
     if keys is None:
@@ -131,6 +133,50 @@ def value_frequencies(df: DataFrame, keys: Sequence[str] | str | None, value: st
     return df.where(F.col(value).isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
 
 
+def cut_into_ranges(freq: DataFrame, keys: Sequence[str] | str | None) -> DataFrame:
+    """A ``value_frequencies`` table, materialised, with ``_part``: ranges of ascending (group, value).
+
+    The ranges are of similar size however the values spread over groups.
+    """
+    ensure_checkpoint_dir(freq.sparkSession)
+    ranges = freq.repartitionByRange(*_cols(keys), "_v")
+    return ranges.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
+def running_counts(freq: DataFrame, keys: Sequence[str] | str | None, counts: Sequence[str] = ("_c",)) -> DataFrame:
+    """Per group and value, each count summed up to the value (``<count>_upto``) and over the group (``<count>_all``).
+
+    Values are summed inside ranges, and the ranges' totals are added to them,
+    so a group with many distinct values is spread over many tasks.
+    """
+    keys = _cols(keys)
+    if "_part" not in freq.columns:
+        freq = cut_into_ranges(freq, keys)
+    # These windows see one row per group and range.
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        freq.groupBy(*keys, "_part")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .select(
+            F.col("_part").alias("_p"),
+            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+            *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in counts],
+            *[F.sum(c).over(group).alias(f"{c}_all") for c in counts],
+        )
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    inside = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    return freq.join(totals, same).select(
+        *keys,
+        "_v",
+        *[(F.col(f"{c}_before") + F.sum(c).over(inside)).alias(f"{c}_upto") for c in counts],
+        *[f"{c}_all" for c in counts],
+    )
+
+
 def quantiles_from_frequencies(
     freq: DataFrame,
     keys: Sequence[str] | str | None,
@@ -139,13 +185,7 @@ def quantiles_from_frequencies(
 ) -> DataFrame:
     """Exact interpolated quantiles from a ``value_frequencies`` table."""
     keys = _cols(keys)
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    running = freq.select(
-        *keys,
-        "_v",
-        F.sum("_c").over(w.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(w).alias("_n"),
-    )
+    running = running_counts(freq, keys).withColumnsRenamed({"_c_upto": "_cum", "_c_all": "_n"})
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)

@@ -19,7 +19,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.aggregate import exact_quantiles, quantiles_from_frequencies, value_frequencies
+from tablecraft.operators.aggregate import (
+    cut_into_ranges,
+    exact_quantiles,
+    quantiles_from_frequencies,
+    running_counts,
+    value_frequencies,
+)
+from tablecraft.session import ensure_checkpoint_dir
 
 
 def _bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
@@ -199,7 +206,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] | str, whisker: float
     """
     by = [by] if isinstance(by, str) else list(by)
     # One frequency table feeds both the quartiles and the fences.
-    freq = value_frequencies(df, by, value)
+    freq = cut_into_ranges(value_frequencies(df, by, value), by)
     q = quantiles_from_frequencies(freq, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, count_name=None)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - F.lit(whisker) * F.col("iqr")
@@ -226,12 +233,6 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.7) -> DataFrame:
     return data.where((F.col(col) < lo) | (F.col(col) > hi))
 
 
-def pearson(a: str, b: str) -> Column:
-    """Pearson correlation on pairwise-complete rows; NULL for a constant side."""
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Strict lower triangle of Pearson correlations as ``(col_a, col_b, r)`` rows.
 
@@ -275,17 +276,112 @@ def collinear_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9)
     return r.select("col_a", "col_b", "r", grade.alias("grade"), (a > threshold).alias("drop_one"))
 
 
-def scatter_density(df: DataFrame, x: str, y: str, bins: int = 20, x_name: str | None = None, y_name: str | None = None) -> DataFrame:
-    """Counts on a ``bins`` by ``bins`` grid of equal-width bins of x and y."""
+def scatter_density(
+    df: DataFrame,
+    x: str,
+    y: str,
+    bins: int = 20,
+    x_name: str | None = None,
+    y_name: str | None = None,
+    hue: Sequence[str] = (),
+) -> DataFrame:
+    """Counts on a ``bins`` by ``bins`` grid of equal-width bins of x and y, one series per ``hue``."""
     data = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     xlo, xhi = _bounds(data, x)
     ylo, yhi = _bounds(data, y)
     return data.groupBy(
+        *hue,
         bin_index(F.col(x), xlo, xhi, bins).alias(x_name or f"{x}_bin"),
         bin_index(F.col(y), ylo, yhi, bins).alias(y_name or f"{y}_bin"),
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def binned_counts(df: DataFrame, keys: Sequence[str], value: str, bins: int, name: str) -> DataFrame:
+    """Rows per key and equal-width bin of ``value``; all keys share the bins."""
+    data = df.where(F.col(value).isNotNull())
+    lo, hi = _bounds(data, value)
+    # Multiplying first keeps whole numbers on an edge in the upper bin.
+    place = F.floor((F.col(value) - lo) * bins / (hi - lo)).cast("int") + 1
+    return data.groupBy(*keys, F.least(place, F.lit(bins)).alias(name)).agg(F.count(F.lit(1)).alias("n"))
+
+
+def column_frequencies(frames: Mapping[str, DataFrame], cols: Sequence[str]) -> DataFrame:
+    """Values of several columns with their frequency in each source, counted in one pass.
+
+    Returns (column_name, _v, one count per source); missing values are left out.
+    """
+    long = None
+    for source, frame in frames.items():
+        wide = frame.select(*[F.col(c).cast("double").alias(c) for c in cols])
+        part = wide.unpivot([], list(cols), "column_name", "_v").withColumn("_source", F.lit(source))
+        long = part if long is None else long.unionByName(part)
+    counts = [F.count_if(F.col("_source") == source).alias(source) for source in frames]
+    freq = long.where(F.col("_v").isNotNull()).groupBy("column_name", "_v").agg(*counts)
+    return cut_into_ranges(freq, "column_name")
+
+
+def column_histograms(
+    freq: DataFrame, counts: Sequence[str], bins: int | None = None, whole: Sequence[str] = ()
+) -> DataFrame:
+    """Histograms of all columns of a ``column_frequencies`` table, on bins that its sources share.
+
+    Without ``bins`` each column gets a number that suits its spread: the finer
+    of Sturges' and Freedman-Diaconis' widths, at least 1 for the ``whole``
+    columns.  Empty bins are included.
+    """
+    total = sum((F.col(c) for c in counts), F.lit(0))
+    shape = freq.groupBy("column_name").agg(
+        F.sum(total).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    span = F.col("_hi") - F.col("_lo")
+    if bins is None:
+        quartiles = quantiles_from_frequencies(
+            freq.withColumn("_c", total), "column_name", {"_q1": 0.25, "_q3": 0.75}, count_name=None
+        )
+        shape = shape.join(quartiles, "column_name")
+        iqr = F.col("_q3") - F.col("_q1")
+        width = span / (F.log2("_n") + 1)
+        width = F.when(iqr > 0, F.least(width, 2 * iqr / F.pow("_n", F.lit(1 / 3)))).otherwise(width)
+        width = F.when(F.col("column_name").isin(list(whole)), F.greatest(width, F.lit(1.0))).otherwise(width)
+        number = F.when(span > 0, F.ceil(F.try_divide(span, width))).otherwise(1).cast("int")
+    else:
+        number = F.lit(bins)
+    widened = F.when(span == 0, 0.5).otherwise(0.0)
+    shape = shape.select(
+        "column_name", (F.col("_lo") - widened).alias("_lo"), (F.col("_hi") + widened).alias("_hi"), number.alias("_bins")
+    )
+    step = (F.col("_hi") - F.col("_lo")) / F.col("_bins")
+    place = F.floor((F.col("_v") - F.col("_lo")) / step + 1e-9).cast("int") + 1
+    # One row per column of the table: small enough to broadcast.
+    filled = (
+        freq.join(F.broadcast(shape), "column_name")
+        .groupBy("column_name", F.least(place, F.col("_bins")).alias("bin"))
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    )
+    grid = shape.select("*", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
+    return grid.join(filled, ["column_name", "bin"], "left").select(
+        "column_name",
+        "bin",
+        (F.col("_lo") + (F.col("bin") - 1) * step).alias("lower"),
+        F.when(F.col("bin") == F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * step).alias("upper"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
+def distribution_distance(freq: DataFrame, a: str, b: str) -> DataFrame:
+    """Kolmogorov-Smirnov distance of two sources per column of a ``column_frequencies`` table, with sizes and means."""
+    shares = running_counts(freq, "column_name", [a, b])
+    gap = F.abs(
+        F.try_divide(F.col(f"{a}_upto"), F.col(f"{a}_all")) - F.try_divide(F.col(f"{b}_upto"), F.col(f"{b}_all"))
+    )
+    gaps = shares.groupBy("column_name").agg(F.max(gap).alias("distance"))
+    sizes = freq.groupBy("column_name").agg(
+        *[F.sum(c).alias(f"n_{c}") for c in (a, b)],
+        *[F.try_divide(F.sum(F.col(c) * F.col("_v")), F.sum(c)).alias(f"mean_{c}") for c in (a, b)],
+    )
+    return sizes.join(gaps, "column_name")
+
+
 def _replicate_sums(seed: int, block: int, replicates: int, key_cols: Sequence[str]):
     """Per-group Poisson-bootstrap partial sums, for ``applyInPandas``.
 
@@ -354,7 +450,8 @@ def bootstrap_interval(
     on every run and any partitioning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    freq = value_frequencies(df, keys, value)
+    ensure_checkpoint_dir(df.sparkSession)
+    freq = value_frequencies(df, keys, value).checkpoint()
     summary = freq.groupBy(*keys).agg(
         F.sum("_c").alias("n"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean")
     )

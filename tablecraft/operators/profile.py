@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecraft.operators.aggregate import mode_value, quantiles_from_frequencies, value_frequencies
+from tablecraft.operators.aggregate import cut_into_ranges, mode_value, quantiles_from_frequencies, value_frequencies
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -65,8 +65,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     # One scan: every statistic comes from the value frequencies per column,
-    # which both branches below share (Spark reuses the exchange).
-    freq = value_frequencies(_long(df, cols, "double"), "column_name", "value")
+    # which are materialised once for the branches below.
+    freq = cut_into_ranges(value_frequencies(_long(df, cols, "double"), "column_name", "value"), "column_name")
     first = freq.groupBy("column_name").agg(
         F.sum("_c").alias("n"),
         (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean"),

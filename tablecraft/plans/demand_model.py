@@ -28,9 +28,10 @@ from tablecraft.models.regression import (
 )
 from tablecraft.models.scaling import ColumnScaler
 from tablecraft.models.split import train_test_split
+from tablecraft.operators.explore import iqr_outliers
 from tablecraft.plans.readings import parsed_readings, unique_readings, valid_readings, with_features
 from tablecraft.session import ensure_checkpoint_dir, new_run_dir
-from tablecraft.sources.tables import holdout, readings
+from tablecraft.sources.tables import holdout, read_table, readings
 
 WEATHER = ["temp", "atemp", "humidity", "windspeed"]
 FEATURES = [
@@ -54,7 +55,7 @@ MEASURED_FEATURES = ["season", "holiday", "workingday", "weather", *WEATHER]
 SPLIT_SEED = 4548
 TEST_FRACTION = 0.2
 
-_RAW = ["station_id", "season", "holiday", "workingday", "weather", *WEATHER, "casual", "registered", "count"]
+_RAW = [*MEASURED_FEATURES, "casual", "registered", "count"]
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,12 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.where(ok).dropna(subset=MEASURED_FEATURES)
 
 
+def _held(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """The columns a fit and its scoring read, materialised so that readings are de-duplicated once."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.select("reading_id", *cols).checkpoint()
+
+
 def clean_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings passing every ingest rule, with features and day type, none missing."""
     base = with_features(valid_readings(readings(spark, data_dir)))
@@ -165,14 +172,14 @@ def demand_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample MSE, RMSE and RMSLE of the least-squares rental model."""
-    rows = model_rows(spark, data_dir)
+    rows = _held(model_rows(spark, data_dir), [*FEATURES, "count"])
     model = fit_linear(rows, FEATURES, "count", prediction="count_pred")
     return regression_error(model.transform(rows), "count", "count_pred")
 
 
 def demand_scaled_target_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on standardised features and target; predictions back in rental units."""
-    rows = model_rows(spark, data_dir)
+    rows = _held(model_rows(spark, data_dir), [*FEATURES, "count"])
     model = fit_scaled_target(rows, FEATURES, "count", WEATHER, prediction="count_pred")
     return model.transform(rows).select("reading_id", "count_pred")
 
@@ -230,7 +237,7 @@ def windspeed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted on readings with a measured wind speed and every
     predictor; it is applied only where the wind speed is 0.
     """
-    rows = with_features(parsed_readings(readings(spark, data_dir), _RAW))
+    rows = _held(with_features(parsed_readings(readings(spark, data_dir), MEASURED_FEATURES)), FEATURES)
     imputed = impute_by_regression(
         rows,
         "windspeed",
@@ -275,3 +282,72 @@ def demand_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "rental-submission")
     submission.write.parquet(path)
     return spark.read.parquet(path)
+
+
+REDUCE_COLLINEAR_MEAN_SQL = WEATHER_FEATURES_COMBINED_SQL.replace(
+    "SELECT DISTINCT ON (reading_id) reading_id, temp, atemp", "SELECT DISTINCT ON (reading_id) *"
+).replace("AS temp_atemp", "AS warmth, humidity, windspeed")
+
+
+def reduce_collinear_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather features with air and felt temperature replaced by the mean of their z-scores."""
+    u = unique_readings(readings(spark, data_dir), WEATHER)
+    reduced = reduce_collinear(u, ["temp", "atemp"], method="mean", name="warmth")
+    return reduced.select("reading_id", "warmth", "humidity", "windspeed")
+
+
+def demand_windspeed_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmeasured wind speed predicted by a fit per season, beside one city-wide fit.
+
+    There are as many fits as season codes, all on the same materialised rows.
+    """
+    base = with_features(parsed_readings(readings(spark, data_dir), MEASURED_FEATURES))
+    rows = _held(base, FEATURES)
+    measured = rows.where("windspeed != 0").dropna(subset=WIND_PREDICTORS)
+    seasons = [r.season for r in measured.select("season").distinct().collect()]
+    city = by_season = F.lit(None).cast("double")
+    if seasons:
+        city = fit_linear(measured, WIND_PREDICTORS, "windspeed").prediction()
+    for season in seasons:
+        own = fit_linear(measured.where(F.col("season") == season), WIND_PREDICTORS, "windspeed").prediction()
+        by_season = F.when(F.col("season") == season, own).otherwise(by_season)
+    missing = F.coalesce(F.col("windspeed") == 0, F.lit(False))
+    return rows.select(
+        "reading_id",
+        "season",
+        F.when(missing, by_season).otherwise(F.col("windspeed")).alias("windspeed_season"),
+        F.when(missing, city).otherwise(F.col("windspeed")).alias("windspeed_city"),
+        missing.alias("imputed"),
+    )
+
+
+def demand_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the rental model under each treatment of the features.
+
+    Compared are the plain features, imputed wind speed, training without
+    wind-speed outliers, and features without the collinear ones.
+    """
+    train = _held(clean_model_rows(spark, data_dir), [*FEATURES, "count"])
+    observed = read_table(spark, data_dir, "demand_test_counts").where(F.col("count").isNotNull())
+    hours = holdout_features(spark, data_dir).select("reading_id", *FEATURES).dropna()
+    test = _held(hours.join(observed.select("reading_id", "count"), "reading_id"), [*FEATURES, "count"])
+    calm = [impute_by_regression(t, "windspeed", WIND_PREDICTORS, fit_on=train) for t in (train, test)]
+    outliers = iqr_outliers(train, "windspeed", 1.7).select("reading_id")
+    treatments = {
+        "plain": (train, test, FEATURES),
+        "wind_imputed": (*calm, FEATURES),
+        "no_outliers": (train.join(outliers, "reading_id", "left_anti"), test, FEATURES),
+        "no_collinear": (train, test, [f for f in FEATURES if f not in ("atemp", "weekday")]),
+    }
+    out = None
+    for name, (fit_rows, test_rows, features) in treatments.items():
+        model = fit_linear(fit_rows, features, "count", prediction="count_pred")
+        errors = regression_error(model.transform(test_rows), "count", "count_pred").select(
+            F.lit(name).alias("treatment"),
+            F.lit(model.getOrDefault(model.numRows)).cast("long").alias("n_train"),
+            F.col("n").alias("n_test"),
+            "rmse",
+            "rmsle",
+        )
+        out = errors if out is None else out.unionByName(errors)
+    return out

@@ -20,6 +20,7 @@ from tablecraft.functions.rules import day_type
 from tablecraft.operators import aggregate as agg
 from tablecraft.operators import explore, missing, ordering, profile, timeseries
 from tablecraft.plans.readings import parsed_readings, unique_readings, with_features
+from tablecraft.session import new_run_dir
 from tablecraft.sources.tables import holdout, readings, stations
 
 # DuckDB building blocks: unique readings, and those whose hour parses.
@@ -601,6 +602,75 @@ def demand_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.scatter_density(u, "temp", "count", 20, "temp_bin", "count_bin")
 
 
+DEMAND_SEGMENT_PROFILE_SQL = (
+    _P
+    + """
+SELECT season, CAST(hour(rdate) AS INTEGER) AS hour, avg(casual) AS mean_casual, avg(registered) AS mean_registered,
+       avg("count") AS mean_count, count(*) AS n_rows
+FROM p GROUP BY 1, 2
+"""
+)
+
+
+def demand_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rentals by hour of day within each season, with the number of readings behind them."""
+    base = parsed_readings(readings(spark, data_dir), ["season", "casual", "registered", "count"])
+    means = [F.avg(c).alias(f"mean_{c}") for c in ("casual", "registered", "count")]
+    return base.groupBy("season", F.hour("rdate").alias("hour")).agg(*means, F.count("*").alias("n_rows"))
+
+
+DEMAND_SCATTER_BY_WEATHER_SQL = (
+    _P
+    + """,
+b AS (SELECT CASE WHEN min("count") = max("count") THEN min("count") - 0.5 ELSE min("count") END::DOUBLE AS lo,
+             CASE WHEN min("count") = max("count") THEN max("count") + 0.5 ELSE max("count") END::DOUBLE AS hi FROM p)
+SELECT weather, CAST(hour(rdate) AS INTEGER) AS hour,
+       CAST(least(floor(("count" - lo) * 20 / (hi - lo)) + 1, 20) AS INTEGER) AS count_bin, count(*) AS n
+FROM p, b WHERE "count" IS NOT NULL GROUP BY 1, 2, 3
+"""
+)
+
+
+def demand_scatter_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals against hour of day on a grid, one series per weather code, so that rare weather stays visible."""
+    base = parsed_readings(readings(spark, data_dir), ["weather", "count"]).withColumn("hour", F.hour("rdate"))
+    return explore.binned_counts(base, ["weather", "hour"], "count", 20, "count_bin")
+
+
+def demand_auto_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of all measured columns in one pass, each with a number of bins that suits its spread."""
+    u = unique_readings(readings(spark, data_dir), MEASURED)
+    freq = explore.column_frequencies({"n": u}, MEASURED)
+    bars = explore.column_histograms(freq, ["n"], whole=["humidity", "casual", "registered", "count"])
+    return bars.withColumnRenamed("column_name", "measure")
+
+
+DRIFT_FEATURES = [*COLLINEAR_FEATURES, "year", "month", "day", "hour"]
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far training and holdout readings lie apart in each model feature.
+
+    The distance is the largest gap between the two cumulative distributions.
+    The histograms behind it, on bins that both sides share, are written below
+    the shared checkpoint folder.
+    """
+    sides = {
+        side: with_features(parsed_readings(table, COLLINEAR_FEATURES)).select(*DRIFT_FEATURES)
+        for side, table in (("train", readings(spark, data_dir)), ("test", holdout(spark, data_dir)))
+    }
+    freq = explore.column_frequencies(sides, DRIFT_FEATURES)
+    explore.column_histograms(freq, ["train", "test"], bins=20).write.parquet(new_run_dir(spark, "feature-histograms"))
+    names = spark.createDataFrame([(f,) for f in DRIFT_FEATURES], "column_name string")
+    return names.join(explore.distribution_distance(freq, "train", "test"), "column_name", "left").select(
+        F.col("column_name").alias("feature"),
+        *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_train", "n_test")],
+        "mean_train",
+        "mean_test",
+        "distance",
+    )
+
+
 DISTRICT_RENTALS_SQL = (
     _U
     + """

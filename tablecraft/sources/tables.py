@@ -82,6 +82,21 @@ DEPARTMENTS_SCHEMA = T.StructType(
     ]
 )
 
+# Staff lent by an agency: the register's columns, some with other types.
+AGENCY_SCHEMA = T.StructType(
+    [
+        *EMPLOYEES_SCHEMA.fields[:3],
+        T.StructField("mgr", T.StringType()),
+        T.StructField("hiredate", T.DateType()),
+        T.StructField("sal", T.StringType()),
+        T.StructField("comm", T.StringType()),
+        T.StructField("deptno", T.StringType()),
+    ]
+)
+
+# Rentals observed in the holdout hours.
+OBSERVED_SCHEMA = T.StructType([READINGS_SCHEMA["reading_id"], *READINGS_SCHEMA.fields[12:15]])
+
 SCHEMAS = {
     "hourly_demand": READINGS_SCHEMA,
     "demand_test": HOLDOUT_SCHEMA,
@@ -89,6 +104,9 @@ SCHEMAS = {
     "stations": STATIONS_SCHEMA,
     "employees": EMPLOYEES_SCHEMA,
     "departments": DEPARTMENTS_SCHEMA,
+    "employees_update": EMPLOYEES_SCHEMA,
+    "agency_staff": AGENCY_SCHEMA,
+    "demand_test_counts": OBSERVED_SCHEMA,
 }
 
 

@@ -72,7 +72,8 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     dynamic partition pruning skip the others.
     """
     spark = batch.sparkSession
-    checked = validate(batch.distinct())
+    # Both tables are written from it, so it is worked out once.
+    checked = validate(batch.distinct()).persist()
     valid = (
         checked.where(F.col("reason").isNull())
         .withColumn("year", F.year("rdate"))
@@ -92,6 +93,7 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
         rejected = rejected.join(quarantined.select("reading_id"), "reading_id", "left_anti")
     valid.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(clean_path)
     rejected.write.mode("append").parquet(quarantine_path)
+    checked.unpersist()
 
 
 def start_incremental_load(
@@ -138,6 +140,7 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
         months = parsed.select("reading_month").distinct()
         earlier = seen.where(F.col("epoch") < epoch).join(months, "reading_month", "left_semi")
         fresh = parsed.join(earlier.select("reading_id"), "reading_id", "left_anti")
+    fresh = fresh.persist()
     increments = fresh.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total_count"),
@@ -159,6 +162,7 @@ def totals_batch(batch: DataFrame, epoch: int, state_path: str) -> None:
         .partitionBy("reading_month", "epoch")
         .parquet(seen_path)
     )
+    fresh.unpersist()
 
 
 def start_hourly_totals(

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ["hourly_demand", "demand_test", "demand_corrections", "stations", "employees", "departments"]
+TABLES = ["hourly_demand", "demand_test", "demand_corrections", "stations", "employees", "departments", "employees_update", "agency_staff", "demand_test_counts"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
