@@ -12,16 +12,18 @@ depends on the model file:
   this test against the prefix's last piece, and one piece does.
 
 Characters without a piece become byte pieces (or the unknown piece).  Texts
-are cut before each run of blanks; pieces never reach across that point, so a
-word is segmented once and then remembered.
+are cut before each run of blanks, and between characters that no piece joins,
+such as a letter and a full stop.  Pieces never reach across these points, so a
+word is segmented once and then remembered, whatever stands around it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -33,9 +35,7 @@ from tablecraft.llm.text import map_texts
 
 BLANK = "▁"
 #: Words whose pieces a worker remembers between slices; those used since the last clearing stay.
-REMEMBERED = 80_000
-
-_WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+REMEMBERED = 150_000
 
 SCHEMA = "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean"
 
@@ -70,19 +70,22 @@ class PieceCodec:
             self.automaton.add_word(piece, (len(piece), piece))
         self.automaton.make_automaton()
         self.characters = {p for p in self.ids if len(p) == 1}
+        self.word = _word_pattern(self.ids)
         self.halves: dict[str, tuple[str, str]] = {}
         self.apart: dict[str, dict[str, bool]] = defaultdict(dict)
         self.tested = 0
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        #: Piece ids as little-endian bytes, which take less room than numbers and join quickly.
+        self.codes = {piece: _code(i) for piece, i in self.ids.items()}
+        self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text, as the model's own library gives them."""
-        words = _WORD.findall(self.normalize(text))
+        words = self.word.findall(self.normalize(text))
         known = self.words
         for word in set(words).difference(known):
-            known[word] = self.earlier.get(word) or tuple(self._ids(self.segment(word)))
-        out = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+            known[word] = self.earlier.get(word) or self._encoded(self.segment(word))
+        out = np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
         if len(known) > REMEMBERED:
             self.earlier, self.words = known, {}
         if self.tested > 4 * REMEMBERED:
@@ -176,16 +179,37 @@ class PieceCodec:
                 best[end], last[end] = best[end - 1] + missing, word[end - 1]
         return _walk_back(word, last)
 
-    def _ids(self, parts: list[str]) -> list[int]:
-        out = []
-        for part in parts:
-            if part in self.ids:
-                out.append(self.ids[part])
-            elif self.byte_ids:
-                out.extend(self.byte_ids[b] for b in part.encode())
-            else:
-                out.append(self.unknown)
-        return out
+    def _encoded(self, parts: list[str]) -> bytes:
+        codes = self.codes
+        try:
+            return b"".join([codes[part] for part in parts])
+        except KeyError:
+            return b"".join([codes.get(part) or self._unlisted(part) for part in parts])
+
+    def _unlisted(self, character: str) -> bytes:
+        """The byte pieces of a character without a piece, or the unknown piece."""
+        if self.byte_ids:
+            return b"".join(_code(self.byte_ids[b]) for b in character.encode())
+        return _code(self.unknown)
+
+
+def _code(piece_id: int) -> bytes:
+    return piece_id.to_bytes(4, "little")
+
+
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Runs of characters that pieces may join, each with the blanks in front of it."""
+    joined: dict[str, set[str]] = {}
+    for piece in pieces:
+        groups = {id(g): g for c in piece.lstrip(BLANK) if (g := joined.setdefault(c, {c}))}
+        largest = max(groups.values(), key=len, default=set())
+        for group in groups.values():
+            if group is not largest:
+                largest |= group
+                joined.update(dict.fromkeys(group, largest))
+    runs = sorted({id(g): g for g in joined.values() if len(g) > 1}.values(), key=len, reverse=True)
+    classes = [f"[{re.escape(''.join(sorted(g)))}]+" for g in runs]
+    return re.compile(f"{BLANK}*(?:{'|'.join([*classes, f'[^{BLANK}]'])})|{BLANK}+")
 
 
 def _walk_back(word: str, last: list[str]) -> list[str]:
