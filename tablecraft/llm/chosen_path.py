@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.components import components
-from tablecraft.llm.text import map_texts, mix, text_bytes, word_table
+from tablecraft.llm.text import map_texts, mix, text_bytes, text_slices, word_table
 from tablecraft.session import ensure_checkpoint_dir
 
 COORDINATES = 64
@@ -316,6 +316,7 @@ def _compare_blocks(docs: DataFrame, members: DataFrame, size: int, percent: int
 def _as_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            sets = [s.tobytes() for s in shingle_sets(*text_bytes(batch.column("text")), size)]
+            slices = text_slices([batch.select(["node", "text"])])
+            sets = [s.tobytes() for _, texts in slices for s in shingle_sets(*text_bytes(texts), size)]
             columns = [batch.column(k) for k in ("node", "component", "block")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sets, pa.binary())], ["node", "component", "block", "shingles"])
