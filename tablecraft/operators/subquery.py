@@ -206,9 +206,18 @@ def join_lookups(df: DataFrame, lookups: Sequence[tuple[Column, DataFrame, str]]
     return out
 
 
-def concat_columns(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Tables side by side, aligned on a label; unmatched labels are NULL-padded."""
-    return left.join(right, key, "full_outer")
+def concat_columns(frames: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
+    """Tables side by side, aligned on a label; unmatched labels are NULL-padded.
+
+    A column name that an earlier table already has gets the number of its
+    table, counted from 0: the second table's ``sal`` becomes ``sal_1``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    out = frames[0]
+    for i, frame in enumerate(frames[1:], 1):
+        repeated = {c: f"{c}_{i}" for c in frame.columns if c in out.columns and c not in keys}
+        out = out.join(frame.withColumnsRenamed(repeated), keys, "full_outer")
+    return out
 
 
 def zip_by_position(

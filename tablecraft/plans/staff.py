@@ -305,7 +305,7 @@ def dept_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("deptno")
         .agg(F.count(F.lit(1)).alias("headcount"), F.avg("sal").alias("avg_sal"))
     )
-    return subquery.concat_columns(departments(spark, data_dir), stats, "deptno").select(
+    return subquery.concat_columns([departments(spark, data_dir), stats], "deptno").select(
         "deptno", "dname", "loc", "headcount", "avg_sal"
     )
 

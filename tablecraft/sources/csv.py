@@ -31,14 +31,16 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     string_columns: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV with a header; types are inferred unless a schema is given.
 
     A leading byte-order mark is dropped from the first column name.
     ``string_columns`` are cast back to text after inference, for columns
-    whose digits or dates must stay as written.
+    whose digits or dates must stay as written.  Without ``multi_line``, fields
+    may not hold line breaks, and a large file is split over several tasks.
     """
-    reader = spark.read.options(**_CSV_DIALECT)
+    reader = spark.read.options(**_CSV_DIALECT).option("multiLine", multi_line)
     if schema is None:
         inferred = reader.option("inferSchema", "true").csv(path).schema
         if string_columns:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.rules import classify
 from tablecraft.models.regression import rmsle
 from tablecraft.operators import aggregate as agg
-from tablecraft.operators import missing, ordering, profile, reshape, select, update
+from tablecraft.operators import missing, ordering, profile, reshape, select, subquery, update
 from tablecraft.sources import csv as csv_io
 
 
@@ -132,3 +132,23 @@ def test_rmsle_clips_negative_predictions(spark):
     got = rmsle(df, "a", "p").first().rmsle
     want = math.sqrt(((math.log1p(2) - math.log1p(1)) ** 2 + (0 - math.log1p(3)) ** 2 + 0) / 3)
     assert got == pytest.approx(want)
+
+
+def test_concat_columns_numbers_repeated_names(spark):
+    parts = [spark.createDataFrame(rows, "id int, v int") for rows in ([(1, 10)], [(1, 20), (2, 21)], [(2, 32)])]
+    out = subquery.concat_columns(parts, "id")
+    assert out.columns == ["id", "v", "v_1", "v_2"]
+    assert sorted(map(tuple, out.collect())) == [(1, 10, 20, None), (2, None, 21, 32)]
+
+
+def test_large_csv_is_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    csv_io.write_csv(spark.range(20_000).coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split = csv_io.read_csv(spark, path, "id long", multi_line=False)
+        assert split.select(F.spark_partition_id()).distinct().count() > 1
+        assert split.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
