@@ -1,7 +1,7 @@
 """From raw documents to training data in five stages.
 
-Documents that are too short or repeat themselves go first; then copies, near
-copies and what exceeds the target mix of sources; the rest becomes SentencePiece
+Documents that are too short or repeat themselves go first; then copies and near
+copies.  Sources below their target weight are repeated, and all becomes SentencePiece
 ids.  Every stage is written as a table and read again by the next, so a lost
 executor or a stopped run costs one stage at most.
 """
@@ -20,9 +20,6 @@ from tablecraft.llm.repetition import Limits, measure
 from tablecraft.llm.text import where_texts
 from tablecraft.session import new_run_dir
 
-#: Tokens of the mix as a share of those available.  Below 1 there is room to balance the sources.
-MIX_SHARE = 0.8
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -45,8 +42,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def balanced(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the target mix of sources, each at most once."""
-    return mixed_documents(docs, MIX_SHARE, max_epochs=1).select(*docs.columns)
+    """All documents, and those of sources below their target weight up to three times."""
+    return mixed_documents(docs, share=None, max_epochs=3).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules(_documents(spark, data_dir))
 
 
-def mixed_documents(docs: DataFrame, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
+def mixed_documents(docs: DataFrame, share: float | None = 1.0, max_epochs: int = 3) -> DataFrame:
     """Documents mixed to the weights of ``MIX`` by domain, language and source; adds domain and epoch."""
     domain = F.when(F.col("source").isin(*CRAWLED), "crawled").otherwise("curated")
     return mix_sources(docs.withColumn("domain", domain), ("domain", "lang", "source"), MIX, share, max_epochs)

@@ -61,6 +61,22 @@ def leaf_budgets(supply: Mapping[Path, float], weights: Mapping[Path, float], bu
     return divide(list(supply), 0, budget) if supply else {}
 
 
+def whole_budget(supply: Mapping[Path, float], weights: Mapping[Path, float], max_epochs: int) -> float:
+    """The smallest budget that gives every leaf at least one whole epoch, save those of weight 0."""
+    limits = {p: n * max_epochs for p, n in supply.items()}
+    wanted = [p for p in supply if all(weights.get(p[:k], 1.0) > 0 for k in range(1, len(p) + 1))]
+    low, high = 0.0, float(sum(limits[p] for p in wanted))
+    # No leaf gets less from a larger budget, so halving finds it.
+    while high - low > 0.25:
+        middle = (low + high) / 2
+        budgets = leaf_budgets(limits, weights, middle)
+        if all(budgets[p] >= supply[p] * (1 - 1e-12) for p in wanted):
+            high = middle
+        else:
+            low = middle
+    return high
+
+
 def _leaf(levels: Sequence[str]):
     """One text per leaf that keeps NULL apart from empty names."""
     return F.to_json(F.struct(*(F.col(c).cast("string").alias(f"l{i}") for i, c in enumerate(levels))))
@@ -74,12 +90,13 @@ def mixing_plan(
     docs: DataFrame,
     levels: Sequence[str],
     weights: Mapping[Path, float],
-    share: float = 1.0,
+    share: float | None = 1.0,
     max_epochs: int = 3,
     seed: int = 42,
 ) -> DataFrame:
     """Plan a mix with ``share`` times the tokens of ``docs``: leaf, epochs (whole ones) and cut (last hash taken).
 
+    Without a share, the mix is as small as it can be with every document in it.
     Tokens are words.  Documents without any cost nothing and follow their leaf.
     """
     spark = docs.sparkSession
@@ -94,7 +111,8 @@ def mixing_plan(
     if len(leaves) > MAX_LEAVES:
         raise ValueError(f"more than {MAX_LEAVES} leaves; choose coarser levels")
     supply = {tuple(row[n] for n in names): row.n for row in leaves}
-    budgets = leaf_budgets({p: n * max_epochs for p, n in supply.items()}, weights, share * sum(supply.values()))
+    size = whole_budget(supply, weights, max_epochs) if share is None else share * sum(supply.values())
+    budgets = leaf_budgets({p: n * max_epochs for p, n in supply.items()}, weights, size)
     rows = []
     for row in leaves:
         budget = round(budgets[tuple(row[n] for n in names)])
@@ -129,12 +147,15 @@ def mix_sources(
     docs: DataFrame,
     levels: Sequence[str],
     weights: Mapping[Path, float],
-    share: float = 1.0,
+    share: float | None = 1.0,
     max_epochs: int = 3,
     seed: int = 42,
 ) -> DataFrame:
     """The documents of the mix with all their columns, once per epoch they are in (column ``epoch``, from 0).
 
+    With ``share`` None no document is left out, save those of sources of weight
+    0: sources below their weight are repeated, up to ``max_epochs`` times.
+
     A NULL level is a source of its own.  Rows that repeat an id are in or out
     together.  A leaf takes at most its budget, so a document larger than the
     rest of it stays out.  An empty table gives an empty result.  ``docs`` must
