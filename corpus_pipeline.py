@@ -9,8 +9,10 @@ executor or a stopped run costs one stage at most.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecraft.llm.chosen_path import near_duplicates
 from tablecraft.llm.exact import exact_duplicates
@@ -26,19 +28,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return where_texts(docs, lambda texts: measure(texts, Limits())["kept"])
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with a kept id, each once even if whole rows are repeated."""
-    return docs.join(kept.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns).distinct()
+def _only_kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents whose id ``find`` marks as kept, each once even if whole rows are repeated.
+
+    A hash of the whole row stands for a missing id.  It is above 2 ** 62, so of
+    equal documents one with an id stays.
+    """
+    row_hash = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("row_key", F.coalesce("doc_id", row_hash))
+    kept = find(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("kept")
+    # The key stays until repetitions are gone, so that texts move only once.
+    return keyed.join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").distinct().select(*docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return _only(docs, exact_duplicates(docs))
+    return _only_kept(docs, exact_duplicates)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_duplicates(docs))
+    return _only_kept(docs, near_duplicates)
 
 
 def balanced(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
