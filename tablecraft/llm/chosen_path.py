@@ -263,19 +263,43 @@ def _confirm(docs: DataFrame, proposed: DataFrame, size: int, percent: int, bloc
 
     A proposed component with more than ``block_docs`` documents is cut into
     blocks that share some documents.  What this leaves apart from the largest
-    part of the component then joins every block, so that all links are found.
+    part of the component then meets every document of the component, half a
+    block of either at a time.  So all links are found, and no task holds more
+    than about ``block_docs`` documents, however many stay apart.
     """
     counts = proposed.groupBy("component").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
     members = proposed.join(counts, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
-    everywhere = (F.col("node") == F.col("component")) | (F.pmod(F.hash("node"), F.lit(block_docs // 100 + 1)) == 0)
+    # About a hundred documents are in every block, whatever the size of the component.
+    one_in = F.col("blocks") * (block_docs // 100 + 1)
+    everywhere = (F.col("node") == F.col("component")) | (F.pmod(F.hash("node"), one_in) == 0)
     links = _compare_blocks(docs, _spread(members, everywhere), size, percent).checkpoint()
     cut = members.where("blocks > 1")
     if not cut.isEmpty():
-        rest = _spread(_parts(cut, links), ~F.col("main"))
+        rest = _meetings(_parts(cut, links), max(block_docs // 2, 1))
         links = links.unionByName(_compare_blocks(docs, rest, size, percent)).checkpoint()
     return components(links)
 
 
+def _meetings(parts: DataFrame, half: int) -> DataFrame:
+    """Rows (node, component, block) that bring each member outside the main part together with every other member.
+
+    All members are dealt into columns and those outside the main part into
+    rows, of about ``half`` members each; a block is a row with a column.
+    """
+    portions = lambda n: F.greatest(F.ceil(n / half), F.lit(1)).cast("long")
+    sizes = (
+        parts.groupBy("component")
+        .agg(portions(F.count("*")).alias("columns"), F.count_if(~F.col("main")).alias("apart"))
+        .where("apart > 0")
+        .withColumn("rows", portions(F.col("apart")))
+    )
+    column, row = F.pmod(F.xxhash64("node", F.lit(1)), "columns"), F.pmod(F.xxhash64("node", F.lit(2)), "rows")
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda i: i * F.col("columns") + column)
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda i: row * F.col("columns") + i)
+    blocks = F.when(F.col("main"), down).otherwise(F.array_union(down, across))
+    return parts.join(sizes, "component").select("node", "component", F.explode(blocks).alias("block"))
+
+
 def _spread(members: DataFrame, everywhere) -> DataFrame:
     """Rows (node, component, block); members for which ``everywhere`` holds are in each block."""
     blocks = F.when(everywhere & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1))
