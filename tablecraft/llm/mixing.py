@@ -6,7 +6,7 @@ use more than its documents hold over a few epochs; what it leaves over goes to
 its siblings first, and only what all of them cannot use goes further up.
 
 Each leaf then takes whole epochs of its documents, and of one more epoch, in
-an order of its own, the longest prefix that fits the rest of its budget.  Such
+an order of its own, the shortest prefix that fills the rest of its budget.  Such
 a prefix ends at a hash value.  So a plan has one row per leaf, and applying it
 filters the documents where they lie, without moving them.
 """
@@ -126,21 +126,22 @@ def mixing_plan(
     before = F.sum("n").over(Window.partitionBy("leaf").orderBy("bucket")) - F.col("n")
     last = (
         ranges.withColumn("before", before)
-        .where("before <= rest")
+        .where("before < rest")
         .groupBy("leaf")
         .agg(F.max("bucket").alias("bucket"), F.max("before").alias("before"))
     )
-    reached = F.col("before") + F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("place"))
+    in_front = Window.partitionBy("leaf").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    filled = F.col("before") + F.coalesce(F.sum("n_tokens").over(in_front), F.lit(0))
     cuts = (
         ordered.withColumn("bucket", bucket)
         .join(last, ["leaf", "bucket"])
-        .withColumn("reached", reached)
-        .groupBy("leaf", "bucket")
-        .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("place"))).alias("inside"))
-        # Where not even the first document of the range fits, the ranges before it make the prefix.
-        .select("leaf", F.coalesce("inside", F.shiftleft("bucket", 63 - _BUCKET_BITS) - 1).alias("cut"))
+        .withColumn("filled", filled)
+        .where("filled < rest")
+        .groupBy("leaf")
+        .agg(F.max("place").alias("cut"))
     )
-    return plan.join(cuts, "leaf").select("leaf", "epochs", "cut").checkpoint()
+    # Leaves without a rest take whole epochs only.
+    return plan.join(cuts, "leaf", "left").select("leaf", "epochs", F.coalesce("cut", F.lit(-1)).alias("cut")).checkpoint()
 
 
 def mix_sources(
@@ -157,8 +158,8 @@ def mix_sources(
     0: sources below their weight are repeated, up to ``max_epochs`` times.
 
     A NULL level is a source of its own.  Rows that repeat an id are in or out
-    together.  A leaf takes at most its budget, so a document larger than the
-    rest of it stays out.  An empty table gives an empty result.  ``docs`` must
+    together.  The document that reaches a leaf's budget is in as a whole, so the
+    leaf exceeds it by less than that document.  An empty table gives an empty result.  ``docs`` must
     not have columns named leaf, epochs, cut or epoch.
     """
     plan = F.broadcast(mixing_plan(docs, levels, weights, share, max_epochs, seed))
