@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.additive import quality_scores
+from tablecraft.llm.alignment import align_tokenizers
 from tablecraft.llm.chosen_path import near_duplicates
+from tablecraft.llm.covering import similar_fingerprints
 from tablecraft.llm.credentials import find_secrets
 from tablecraft.llm.exact import exact_duplicates
 from tablecraft.llm.mixing import mix_sources
@@ -99,3 +101,14 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_documents(spark, data_dir), shingle_words=2)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return similar_fingerprints(_documents(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece vocabulary match in every document."""
+    a, b = (_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(_documents(spark, data_dir), a, b)
