@@ -29,7 +29,7 @@ def principal_components(df: DataFrame, cols: Sequence[str], k: int = 2) -> tupl
     component.
     """
     cols = list(cols)
-    n, centre, m2 = column_moments(df, cols)
+    _, n, centre, m2 = column_moments(df, cols)
     if n == 0:
         raise ValueError("no complete rows to fit")
     sd = np.sqrt(np.clip(np.diag(m2) / n, 0.0, None))

@@ -17,7 +17,7 @@ NULL prediction.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark import keyword_only
@@ -27,7 +27,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.models.moments import column_moments
+from tablecraft.models.moments import Moments, column_moments, merge_rows
 from tablecraft.models.scaling import ColumnScaler, ColumnScalerModel
 
 # Relative singular-value cut-off below which a direction counts as collinear.
@@ -49,17 +49,19 @@ class _OlsParams(Params):
         return self.getOrDefault(self.predictionCol)
 
 
-def normal_equations(df: DataFrame, features: Sequence[str], label: str) -> tuple[int, np.ndarray, float, np.ndarray, np.ndarray]:
-    """Row count, feature means, label mean, centred ``X'X`` and ``X'y``.
-
-    One pass over the rows (see ``tablecraft.models.moments``).  Rows with a
-    missing feature or label are left out.
-    """
+def solve_least_squares(moments: Moments, features: Sequence[str], label: str) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients from the moments of (at least) the features and the label."""
     p = len(features)
-    n, means, full = column_moments(df, [*features, label])
+    _, n, mean, m2 = moments.of([*features, label])
     if n == 0:
         raise ValueError("no complete rows to fit")
-    return n, means[:p], float(means[p]), full[:p, :p], full[:p, p]
+    xtx, xty = m2[:p, :p], m2[:p, p]
+    scale = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
+    scale[scale == 0] = 1.0
+    # Solve on unit-scaled columns so the rank cut-off treats all features alike.
+    coef_scaled, *_ = np.linalg.lstsq(xtx / np.outer(scale, scale), xty / scale, rcond=RANK_TOLERANCE)
+    coef = coef_scaled / scale
+    return float(mean[p] - coef @ mean[:p]), coef
 
 
 class LeastSquares(Estimator, _OlsParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -78,23 +80,9 @@ class LeastSquares(Estimator, _OlsParams, DefaultParamsReadable, DefaultParamsWr
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
-        features = self.getFeatureCols()
-        n, x_mean, y_mean, xtx, xty = normal_equations(dataset, features, self.getLabelCol())
-        scale = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
-        scale[scale == 0] = 1.0
-        # Solve on unit-scaled columns so the rank cut-off treats all features alike.
-        coef_scaled, *_ = np.linalg.lstsq(xtx / np.outer(scale, scale), xty / scale, rcond=RANK_TOLERANCE)
-        coef = coef_scaled / scale
-        intercept = float(y_mean - coef @ x_mean)
-        model = LeastSquaresModel(
-            featureCols=features,
-            labelCol=self.getLabelCol(),
-            predictionCol=self.getPredictionCol(),
-            coefficients=[float(c) for c in coef],
-            intercept=intercept,
-            numRows=n,
-        )
-        return self._copyValues(model)
+        features, label = self.getFeatureCols(), self.getLabelCol()
+        moments = column_moments(dataset, [*features, label])
+        return self._copyValues(fit_from_moments(moments, features, label, self.getPredictionCol()))
 
 
 class LeastSquaresModel(Model, _OlsParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -133,6 +121,38 @@ class LeastSquaresModel(Model, _OlsParams, DefaultParamsReadable, DefaultParamsW
         return dataset.withColumn(self.getPredictionCol(), self.prediction())
 
 
+def fit_from_moments(
+    moments: Moments, features: Sequence[str], target: str, prediction: str = "prediction"
+) -> LeastSquaresModel:
+    """The least-squares model of moments gathered before; any subset of their columns can be the features."""
+    intercept, coef = solve_least_squares(moments, features, target)
+    return LeastSquaresModel(
+        featureCols=list(features),
+        labelCol=target,
+        predictionCol=prediction,
+        coefficients=[float(c) for c in coef],
+        intercept=intercept,
+        numRows=moments.n,
+    )
+
+
+def fit_by_group(partial: DataFrame, cols: Sequence[str], features: Sequence[str], target: str, by: str) -> DataFrame:
+    """One least-squares fit per group of ``partial_moments(df, cols, by)``: (by, n, intercept, coefficients).
+
+    Each group is solved in a task, from one small row per task that saw it.
+    """
+
+    def solve(rows):
+        import pandas as pd
+
+        moments = merge_rows(cols, rows)
+        intercept, coef = solve_least_squares(moments, features, target)
+        return pd.DataFrame({by: rows[by].iloc[:1], "n": moments.n, "intercept": intercept, "coefficients": [coef.tolist()]})
+
+    key = f"`{by}` {partial.schema[by].dataType.simpleString()}"
+    return partial.groupBy(by).applyInPandas(solve, f"{key}, n long, intercept double, coefficients array<double>")
+
+
 def fit_linear(df: DataFrame, features: Sequence[str], target: str, prediction: str = "prediction") -> LeastSquaresModel:
     return LeastSquares(featureCols=list(features), labelCol=target, predictionCol=prediction).fit(df)
 
@@ -259,15 +279,33 @@ def regression_error(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     RMSLE uses ``ln(1 + max(p, 0))``: negative predictions are clipped to 0
     (and counted) rather than silently dropped by a NULL logarithm.
     """
-    a, p = F.col(actual).cast("double"), F.col(predicted)
-    data = df.where(a.isNotNull() & p.isNotNull())
-    out = data.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.pow(a - p, 2)).alias("mse"),
-        F.avg(F.pow(F.log1p(F.greatest(p, F.lit(0.0))) - F.log1p(a), 2)).alias("_msle"),
-        F.count_if(p < 0).alias("n_clipped"),
-    )
-    return out.select("n", "mse", F.sqrt("mse").alias("rmse"), F.sqrt("_msle").alias("rmsle"), "n_clipped")
+    return regression_errors(df, actual, {predicted: F.col(predicted)}).drop("name")
+
+
+def regression_errors(df: DataFrame, actual: str, predictions: Mapping[str, Column]) -> DataFrame:
+    """The measures of ``regression_error`` for several predictions in one pass, one row per ``name``."""
+    a = F.col(actual).cast("double")
+    sums = []
+    for i, p in enumerate(predictions.values()):
+        both = a.isNotNull() & p.isNotNull()
+        sums += [
+            F.count_if(both).alias(f"n{i}"),
+            F.avg(F.pow(a - p, 2)).alias(f"mse{i}"),
+            F.avg(F.pow(F.log1p(F.greatest(p, F.when(both, 0.0))) - F.log1p(a), 2)).alias(f"msle{i}"),
+            F.count_if(both & (p < 0)).alias(f"clipped{i}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(name).alias("name"),
+            F.col(f"n{i}").alias("n"),
+            F.col(f"mse{i}").alias("mse"),
+            F.sqrt(f"mse{i}").alias("rmse"),
+            F.sqrt(f"msle{i}").alias("rmsle"),
+            F.col(f"clipped{i}").alias("n_clipped"),
+        )
+        for i, name in enumerate(predictions)
+    ]
+    return df.agg(*sums).select(F.inline(F.array(*rows)))
 
 
 def rmsle(df: DataFrame, actual: str, predicted: str) -> DataFrame:

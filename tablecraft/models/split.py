@@ -5,9 +5,9 @@ every row gets a 64-bit hash of ``(seed, key)``; the test part is the
 ``ceil(n * fraction)`` rows with the smallest ``(hash, key)``.  The result
 depends only on the seed and the keys, never on row order or partitioning.
 
-The cut-off is the row of rank k when the keys are numbered by ``(hash, key)``.
-Numbering sorts two narrow columns in range partitions, and only the one
-cut-off row reaches the driver.
+The cut-off is the last test row in the order of ``(hash, key)``.  One pass
+counts the rows per range of hashes, and only the range that holds the cut-off
+is sorted.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.ordering import number_rows
+from tablecraft.operators.ordering import rows_at
 
 _OFFSET = 2**63
+#: Leading bits of a hash that name its range.
+HASH_BITS = 12
 
 
 def split_hash(key: str, seed: int) -> Column:
@@ -36,14 +38,19 @@ def _unsigned(h: Column) -> Column:
     return h.cast("decimal(20,0)") + _dec(_OFFSET)
 
 
-def kth_smallest(df: DataFrame, key: str, seed: int, k: int) -> tuple[int, object] | None:
-    """The ``(hash, key)`` pair of rank ``k`` (1-based) in hash order, or None if k < 1."""
-    if k < 1:
-        return None
+def cut_off(df: DataFrame, key: str, seed: int, fraction: float) -> tuple[int, object] | None:
+    """The last ``(hash, key)`` pair of the first ``ceil(n * fraction)`` rows in hash order, or None if there is none."""
     hashed = df.select(F.col(key).alias("_key"), split_hash(key, seed).alias("_h"))
-    row = number_rows(hashed, ["_h", "_key"], name="_rank").where(F.col("_rank") == k - 1).first()
-    if row is None:
-        raise ValueError("rank exceeds the number of rows")
+    share = F.shiftright("_h", 64 - HASH_BITS)
+    counts = dict(map(tuple, hashed.groupBy(share).count().collect()))
+    rank = math.ceil(sum(counts.values()) * fraction) - 1
+    if rank < 0:
+        return None
+    for part in sorted(counts):
+        if rank < counts[part]:
+            break
+        rank -= counts[part]
+    row = rows_at(hashed.where(share == part), ["_h", "_key"], [(rank, rank + 1)], "_rank", counts[part]).first()
     return row["_h"], row["_key"]
 
 
@@ -65,9 +72,7 @@ def train_test_split(
     if not exact:
         unit = (_unsigned(split_hash(key, seed)) / _dec(2**64)).cast("double")
         return df.withColumn(name, unit < F.lit(float(test_fraction)))
-    n = df.count()
-    k = math.ceil(n * test_fraction)
-    cut = kth_smallest(df, key, seed, k)
+    cut = cut_off(df, key, seed, test_fraction)
     if cut is None:
         return df.withColumn(name, F.lit(False))
     h0, k0 = cut

@@ -4,12 +4,12 @@ Aggregates skip missing values and Spark plans them in two phases (partial
 aggregation before the shuffle, final after), so skewed groups cost no more
 than their pre-aggregated size.
 
-Exact quantiles are computed from value frequencies, not from rows: the
-rows are first counted per ``(group, value)`` with map-side combining, and
-only the distinct values, with their counts, are sorted to find order
-statistics.  They are sorted in ranges of group and value, so neither a group
-with a third of all rows nor one with very many distinct values ends up in one
-task.  The interpolation is the linear one at position ``p * (n - 1)``, so the first
+Exact quantiles are computed from value frequencies, not from rows.  A
+summary of each group gives narrow limits around every quantile; values inside
+them are counted one by one, with map-side combining, and all others together.
+Only these counts are sorted to find order statistics.  They are sorted in
+ranges of group and value, so neither a group with a third of all rows nor one
+with very many distinct values ends up in one task.  The interpolation is the linear one at position ``p * (n - 1)``, so the first
 quartile of 1, 2, 3, 4 is 1.75.
 """
 
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.session import ensure_checkpoint_dir
 
+#: Approximate quantiles that narrow the search for exact ones are right to one row in so many.
+SUMMARY_ACCURACY = 2000
+
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
     if keys is None:
@@ -177,6 +180,41 @@ def running_counts(freq: DataFrame, keys: Sequence[str] | str | None, counts: Se
     )
 
 
+def frequencies_near_quantiles(
+    df: DataFrame, keys: Sequence[str] | str | None, value: str, probs: Sequence[float]
+) -> DataFrame:
+    """A ``value_frequencies`` table that is only fine-grained around the quantiles ``probs`` of each group.
+
+    Summaries of each group first give values just below and above every
+    quantile: their ranks are off by at most one in SUMMARY_ACCURACY rows, and
+    the limits leave four times that.  Values outside all limits are counted
+    together, under one of them, which leaves the ranks inside unchanged.
+    """
+    keys = _cols(keys)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    margin = 4 / SUMMARY_ACCURACY
+    probs = sorted(set(map(float, probs)))
+    wanted = [min(max(p + m, 0.0), 1.0) for p in probs for m in (-margin, margin)]
+    named = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    limits = rows.groupBy(*named).agg(F.percentile_approx("_v", wanted, SUMMARY_ACCURACY).alias("_limits"))
+    if keys:
+        same = F.lit(True)
+        for i, k in enumerate(keys):
+            same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        rows, at = rows.join(limits, same), F.col("_limits")
+    else:
+        at = F.lit((limits.first() or [None])[0]).cast("array<double>")
+    near, above = F.lit(False), F.lit(0)
+    for i, p in enumerate(probs):
+        low, high = at[2 * i], at[2 * i + 1]
+        # The summaries treat the ends of a group as any other rank.
+        near = near | ((F.col("_v") >= low if p > margin else F.lit(True)) & (F.col("_v") <= high if p < 1 - margin else F.lit(True)))
+        above = above + (F.col("_v") > high).cast("int")
+    cells = rows.select(*keys, "_v", F.when(near, F.col("_v")).alias("_near"), above.alias("_above"))
+    counted = cells.groupBy(*keys, "_near", F.when(F.col("_near").isNull(), F.col("_above")).alias("_gap"))
+    return counted.agg(F.min("_v").alias("_v"), F.count(F.lit(1)).alias("_c")).drop("_near", "_gap")
+
+
 def quantiles_from_frequencies(
     freq: DataFrame,
     keys: Sequence[str] | str | None,
@@ -215,9 +253,10 @@ def exact_quantiles(
 
     ``probs`` maps output names to probabilities.  Missing values are
     ignored; a group whose values are all missing is absent.  The value
-    column is compared as DOUBLE.
+    column is compared as DOUBLE.  Only values close to a quantile are sorted.
     """
-    return quantiles_from_frequencies(value_frequencies(df, keys, value), keys, probs, count_name)
+    near = frequencies_near_quantiles(df, keys, value, list(probs.values()))
+    return quantiles_from_frequencies(near, keys, probs, count_name)
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.models.moments import pairwise_moments
 from tablecraft.operators.aggregate import (
     cut_into_ranges,
     exact_quantiles,
@@ -223,46 +224,33 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] | str, whisker: float
 
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.7) -> DataFrame:
     """Rows strictly outside ``[q1 - k*iqr, q3 + k*iqr]`` of ``col``."""
-    data = df.where(F.col(col).isNotNull())
-    q = exact_quantiles(data, None, col, {"q1": 0.25, "q3": 0.75}, count_name=None)
+    return df.where(F.coalesce(is_iqr_outlier(df, col, k), F.lit(False)))
+
+
+def is_iqr_outlier(df: DataFrame, col: str, k: float = 1.5) -> Column:
+    """Whether ``col`` lies strictly outside the fences of ``df``; NULL where it is missing."""
+    q = exact_quantiles(df, None, col, {"q1": 0.25, "q3": 0.75}, count_name=None)
     fences = q.select(
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"),
     )
     lo, hi = fences.select("lo").scalar(), fences.select("hi").scalar()
-    return data.where((F.col(col) < lo) | (F.col(col) > hi))
+    return (F.col(col) < lo) | (F.col(col) > hi)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Strict lower triangle of Pearson correlations as ``(col_a, col_b, r)`` rows.
 
-    ``col_b`` is earlier than ``col_a`` in ``cols``.  Each row is unfolded
-    into one ``(pair, x, y)`` cell per column pair and the cells are
-    aggregated by pair: three co-moment aggregates that compile into one
-    generated loop, where a single aggregate with three per pair would be too
-    wide to compile.  Still one scan, combined per task before the shuffle.
+    ``col_b`` is earlier than ``col_a`` in ``cols``.  Each pair uses the rows
+    that have both values.  One scan, in which every task reduces its rows to a
+    few sums per pair.  Pairs without two different values of each are NULL.
     """
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
+    pairs = [(a, b, i, j) for i, a in enumerate(cols) for j, b in enumerate(cols[:i])]
+    every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string, i int, j int")
     if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, r double")
-    cells = F.array(
-        *[
-            F.struct(F.lit(k).alias("_k"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
-    sums = df.select(F.inline(cells)).groupBy("_k").agg(
-        F.regr_sxy("_y", "_x").alias("_sxy"), F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy")
-    )
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    # Every pair appears, even when no row reaches it (r is then NULL).
-    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("_k"))
-    return every.join(sums, "_k", "left").select(
-        F.element_at(names_a, F.col("_k") + 1).alias("col_a"),
-        F.element_at(names_b, F.col("_k") + 1).alias("col_b"),
-        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))).alias("r"),
-    )
+        return every.select("col_a", "col_b", F.lit(None).cast("double").alias("r"))
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    return F.broadcast(every).join(pairwise_moments(df, cols), ["i", "j"], "left").select("col_a", "col_b", r.alias("r"))
 
 
 def collinear_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:

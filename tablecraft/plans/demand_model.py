@@ -17,18 +17,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.models.moments import merged_moments, partial_moments
 from tablecraft.models.reduce import principal_components, projection, reduce_collinear
 from tablecraft.models.regression import (
     coefficient_table,
+    fit_by_group,
+    fit_from_moments,
     fit_linear,
     fit_scaled_target,
     impute_by_regression,
     regression_error,
+    regression_errors,
     regression_pipeline,
 )
 from tablecraft.models.scaling import ColumnScaler
 from tablecraft.models.split import train_test_split
-from tablecraft.operators.explore import iqr_outliers
+from tablecraft.operators.explore import is_iqr_outlier
 from tablecraft.plans.readings import parsed_readings, unique_readings, valid_readings, with_features
 from tablecraft.session import ensure_checkpoint_dir, new_run_dir
 from tablecraft.sources.tables import holdout, read_table, readings
@@ -299,18 +303,19 @@ def reduce_collinear_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_windspeed_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmeasured wind speed predicted by a fit per season, beside one city-wide fit.
 
-    There are as many fits as season codes, all on the same materialised rows.
+    All fits come from one pass over the readings, however many season codes occur.
     """
     base = with_features(parsed_readings(readings(spark, data_dir), MEASURED_FEATURES))
     rows = _held(base, FEATURES)
-    measured = rows.where("windspeed != 0").dropna(subset=WIND_PREDICTORS)
-    seasons = [r.season for r in measured.select("season").distinct().collect()]
-    city = by_season = F.lit(None).cast("double")
-    if seasons:
-        city = fit_linear(measured, WIND_PREDICTORS, "windspeed").prediction()
-    for season in seasons:
-        own = fit_linear(measured.where(F.col("season") == season), WIND_PREDICTORS, "windspeed").prediction()
-        by_season = F.when(F.col("season") == season, own).otherwise(by_season)
+    cols = [*WIND_PREDICTORS, "windspeed"]
+    partial = partial_moments(rows.where("windspeed != 0"), cols, by="season")
+    measured = merged_moments(partial, cols)
+    city = fit_from_moments(measured, WIND_PREDICTORS, "windspeed").prediction() if measured.n else F.lit(None).cast("double")
+    own = fit_by_group(partial, cols, WIND_PREDICTORS, "windspeed", "season").drop("n")
+    by_season = F.col("intercept")
+    for i, c in enumerate(WIND_PREDICTORS):
+        by_season = by_season + F.col("coefficients")[i] * F.col(c)
+    rows = rows.join(own, "season", "left")
     missing = F.coalesce(F.col("windspeed") == 0, F.lit(False))
     return rows.select(
         "reading_id",
@@ -327,27 +332,33 @@ def demand_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     Compared are the plain features, imputed wind speed, training without
     wind-speed outliers, and features without the collinear ones.
     """
-    train = _held(clean_model_rows(spark, data_dir), [*FEATURES, "count"])
+    cols = [*FEATURES, "count"]
+    train = _held(clean_model_rows(spark, data_dir), cols)
     observed = read_table(spark, data_dir, "demand_test_counts").where(F.col("count").isNotNull())
     hours = holdout_features(spark, data_dir).select("reading_id", *FEATURES).dropna()
-    test = _held(hours.join(observed.select("reading_id", "count"), "reading_id"), [*FEATURES, "count"])
-    calm = [impute_by_regression(t, "windspeed", WIND_PREDICTORS, fit_on=train) for t in (train, test)]
-    outliers = iqr_outliers(train, "windspeed", 1.7).select("reading_id")
-    treatments = {
-        "plain": (train, test, FEATURES),
-        "wind_imputed": (*calm, FEATURES),
-        "no_outliers": (train.join(outliers, "reading_id", "left_anti"), test, FEATURES),
-        "no_collinear": (train, test, [f for f in FEATURES if f not in ("atemp", "weekday")]),
+    test = hours.join(observed.select("reading_id", "count"), "reading_id")
+
+    # One pass keeps the moments apart by what the treatments tell apart; every fit is a sum of these parts.
+    calm, outlier = F.col("windspeed") == 0, is_iqr_outlier(train, "windspeed", 1.7)
+    partial = partial_moments(train.withColumn("kind", calm.cast("int") + 2 * outlier.cast("int")), cols, by="kind")
+    measured, still, measured_outliers, still_outliers = (
+        merged_moments(partial.where(F.col("kind") == kind), cols) for kind in range(4)
+    )
+    usual, windy, unmeasured = measured.plus(still), measured.plus(measured_outliers), still.plus(still_outliers)
+    everything = windy.plus(unmeasured)
+    wind = fit_from_moments(windy, WIND_PREDICTORS, "windspeed")
+    (_, intercept), *terms = wind.terms()
+    imputed = windy.plus(unmeasured.mapped("windspeed", intercept, dict(terms)))
+    models = {
+        "plain": fit_from_moments(everything, FEATURES, "count"),
+        "wind_imputed": fit_from_moments(imputed, FEATURES, "count"),
+        "no_outliers": fit_from_moments(usual, FEATURES, "count"),
+        "no_collinear": fit_from_moments(everything, [f for f in FEATURES if f not in ("atemp", "weekday")], "count"),
     }
-    out = None
-    for name, (fit_rows, test_rows, features) in treatments.items():
-        model = fit_linear(fit_rows, features, "count", prediction="count_pred")
-        errors = regression_error(model.transform(test_rows), "count", "count_pred").select(
-            F.lit(name).alias("treatment"),
-            F.lit(model.getOrDefault(model.numRows)).cast("long").alias("n_train"),
-            F.col("n").alias("n_test"),
-            "rmse",
-            "rmsle",
-        )
-        out = errors if out is None else out.unionByName(errors)
-    return out
+    predictions = {name: model.prediction() for name, model in models.items()}
+    speed = models["wind_imputed"].terms()[1 + FEATURES.index("windspeed")][1]
+    predictions["wind_imputed"] += F.when(calm, F.lit(speed) * wind.prediction()).otherwise(0.0)
+    n_train = F.create_map(*[F.lit(x) for name, m in models.items() for x in (name, m.getOrDefault(m.numRows))])
+    return regression_errors(test, "count", predictions).select(
+        F.col("name").alias("treatment"), n_train[F.col("name")].cast("long").alias("n_train"), F.col("n").alias("n_test"), "rmse", "rmsle"
+    )
