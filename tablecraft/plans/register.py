@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.calendar import parse_timestamp
+from tablecraft.operators.hierarchy import totals_below
 from tablecraft.operators.reshape import concat_rows, upsert_rows
 from tablecraft.operators.select import rename_columns
 from tablecraft.operators.update import add_constant
@@ -97,3 +98,32 @@ def staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = spark.read.parquet(f"{path}/directory")
     directory.where("unknown_manager OR unknown_department").write.parquet(f"{path}/broken-references")
     return directory
+
+
+PAYROLL_BY_MANAGER_SQL = """
+WITH RECURSIVE links AS (
+  SELECT e.empno, m.empno AS boss FROM employees e JOIN employees m ON m.empno = e.mgr AND m.empno <> e.empno),
+team AS (
+  SELECT boss, empno, 1 AS steps, [boss, empno] AS seen FROM links
+  UNION ALL
+  SELECT t.boss, l.empno, t.steps + 1, list_append(t.seen, l.empno)
+  FROM team t JOIN links l ON l.boss = t.empno WHERE NOT list_contains(t.seen, l.empno))
+SELECT b.empno, b.ename, count(*) FILTER (steps = 1) AS direct_reports, count(*) AS team_size,
+       sum(e.sal)::BIGINT AS team_payroll, max(steps)::INT AS levels
+FROM team t JOIN employees b ON b.empno = t.boss JOIN employees e ON e.empno = t.empno
+GROUP BY b.empno, b.ename
+"""
+
+
+def payroll_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count, payroll and depth of everyone below each manager, through any number of managers between them."""
+    staff = employees(spark, data_dir).select("empno", "ename", "mgr", "sal")
+    teams = totals_below(staff, "empno", "mgr", "sal")
+    return teams.join(staff.select("empno", "ename"), "empno").select(
+        "empno",
+        "ename",
+        F.col("direct").alias("direct_reports"),
+        F.col("size").alias("team_size"),
+        F.col("total").alias("team_payroll"),
+        "levels",
+    )

@@ -22,6 +22,7 @@ JOBS = [
     (register, "emp_upsert_rows", register.EMP_UPSERT_ROWS_SQL),
     (register, "emp_concat_rows_as_text", register.EMP_CONCAT_ROWS_AS_TEXT_SQL),
     (register, "staff_directory", register.STAFF_DIRECTORY_SQL),
+    (register, "payroll_by_manager", register.PAYROLL_BY_MANAGER_SQL),
     (stations, "station_coverage", stations.STATION_COVERAGE_SQL),
     (stations, "station_daily_restatement", stations.STATION_DAILY_RESTATEMENT_SQL),
     (ds, "demand_segment_profile", ds.DEMAND_SEGMENT_PROFILE_SQL),
