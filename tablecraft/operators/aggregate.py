@@ -95,6 +95,18 @@ def count_distinct(df: DataFrame, cols: Sequence[str] | str, name: str = "n_dist
     return df.agg(F.count_distinct(*[F.col(c) for c in _cols(cols)]).alias(name))
 
 
+def count_distinct_each(df: DataFrame, counts: Mapping[str, Sequence[str] | str]) -> DataFrame:
+    """One row with ``n_rows`` and several exact distinct counts, by output name.
+
+    Each count reads only its own columns.  One aggregate for all of them would
+    copy every row once per count.
+    """
+    singles = [
+        df.select(_cols(cols)).dropna().distinct().agg(F.count(F.lit(1))).scalar().alias(name) for name, cols in counts.items()
+    ]
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", *singles)
+
+
 def segment_profile(df: DataFrame, segment: str, x: str, values: Sequence[str]) -> DataFrame:
     """Mean of several measures by ``x`` within each segment, in one grouping.
 
@@ -188,7 +200,8 @@ def frequencies_near_quantiles(
     Summaries of each group first give values just below and above every
     quantile: their ranks are off by at most one in SUMMARY_ACCURACY rows, and
     the limits leave four times that.  Values outside all limits are counted
-    together, under one of them, which leaves the ranks inside unchanged.
+    together, under one of them, which leaves the ranks inside unchanged.  In
+    groups too small for such limits to span a few rows, all values count.
     """
     keys = _cols(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
@@ -196,15 +209,17 @@ def frequencies_near_quantiles(
     probs = sorted(set(map(float, probs)))
     wanted = [min(max(p + m, 0.0), 1.0) for p in probs for m in (-margin, margin)]
     named = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    limits = rows.groupBy(*named).agg(F.percentile_approx("_v", wanted, SUMMARY_ACCURACY).alias("_limits"))
+    few = F.count("_v") * margin < 4
+    limits = rows.groupBy(*named).agg(F.percentile_approx("_v", wanted, SUMMARY_ACCURACY).alias("_limits"), few.alias("_few"))
     if keys:
         same = F.lit(True)
         for i, k in enumerate(keys):
             same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-        rows, at = rows.join(limits, same), F.col("_limits")
+        rows, at, near = rows.join(limits, same), F.col("_limits"), F.col("_few")
     else:
-        at = F.lit((limits.first() or [None])[0]).cast("array<double>")
-    near, above = F.lit(False), F.lit(0)
+        found = limits.first()
+        at, near = F.lit(found["_limits"]).cast("array<double>"), F.lit(found["_few"])
+    above = F.lit(0)
     for i, p in enumerate(probs):
         low, high = at[2 * i], at[2 * i + 1]
         # The summaries treat the ends of a group as any other rank.

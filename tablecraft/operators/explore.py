@@ -30,6 +30,10 @@ from tablecraft.operators.aggregate import (
 from tablecraft.session import ensure_checkpoint_dir
 
 
+#: Bandwidths from a value within which a kernel density counts it.
+KERNEL_REACH = 9.0
+
+
 def _bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
     """Scalar min and max of ``col``; a constant column is widened by 0.5 each side."""
     stats = df.agg(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))
@@ -96,10 +100,10 @@ def compare_distributions(
 def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     """Gaussian kernel density on ``grid`` points from min to max (Scott bandwidth).
 
-    The rows are first reduced to value frequencies; each distinct value then
-    contributes to every grid point through an array expression, and the
-    contributions are summed per point.  Work is distinct values times grid
-    points, independent of the row count.
+    The rows are first reduced to value frequencies.  Each distinct value then
+    adds to the grid points within KERNEL_REACH bandwidths, and the
+    contributions are summed per point.  What is left out is below 3e-18 of a
+    value's peak, less than the rounding error of the sum.
     """
     data = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_t"))
     # Four numbers: fetched once so they can enter the per-value array
@@ -119,13 +123,17 @@ def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     h = F.lit(bandwidth).cast("double")
     step = (hi - lo) / F.lit(float(max(grid - 1, 1)))
     freq = data.groupBy("_t").agg(F.count(F.lit(1)).alias("_c"))
-    points = F.sequence(F.lit(0), F.lit(grid - 1))
-    contrib = F.transform(
-        points,
-        lambda i: F.col("_c") * F.exp(-F.pow((lo + i * step - F.col("_t")) / h, F.lit(2.0)) / 2.0),
-    )
-    spread = freq.select(F.posexplode(contrib).alias("point_no", "_k"))
-    sums = spread.groupBy("point_no").agg(F.sum("_k").alias("_k"))
+    every = data.sparkSession.range(grid).select(F.col("id").cast("int").alias("point_no"))
+    if bandwidth is None:
+        sums = every.select("point_no", F.lit(None).cast("double").alias("_k"))
+    else:
+        place = lambda t: F.greatest(F.lit(0), F.least(F.lit(grid - 1), F.floor((t - lo) / step))).cast("int")
+        reach = F.lit(KERNEL_REACH) * h
+        near = F.sequence(place(F.col("_t") - reach), place(F.col("_t") + reach + step))
+        distance = (lo + F.col("point_no") * step - F.col("_t")) / h
+        spread = freq.select("_t", "_c", F.explode(near).alias("point_no"))
+        found = spread.groupBy("point_no").agg(F.sum(F.col("_c") * F.exp(-F.pow(distance, F.lit(2.0)) / 2.0)).alias("_k"))
+        sums = every.join(found, "point_no", "left").select("point_no", F.coalesce("_k", F.lit(0.0)).alias("_k"))
     norm = n * h * F.lit(math.sqrt(2.0 * math.pi))
     return sums.select(
         F.col("point_no").cast("int").alias("point_no"),
@@ -417,7 +425,7 @@ def bootstrap_interval(
     level: float = 0.95,
     seed: int = 4548,
     block: int = 250,
-    value_chunks: int = 8,
+    chunk_values: int = 10_000,
 ) -> DataFrame:
     """Group mean with a percentile-bootstrap interval.
 
@@ -429,8 +437,8 @@ def bootstrap_interval(
     count.
 
     The draws are split three ways so no task holds more than a slice of one
-    group: by key, by a hash chunk of the value (``value_chunks``) and by a
-    block of ``block`` replicates.  Each slice is one NumPy draw in
+    group: by key, by hash chunks of about ``chunk_values`` distinct values and
+    by a block of ``block`` replicates.  Each slice is one NumPy draw in
     ``applyInPandas`` returning partial weighted sums; Spark adds the chunks
     per replicate, and ``lower`` and ``upper`` are the interpolated
     ``(1 - level) / 2`` and ``(1 + level) / 2`` quantiles of the replicate
@@ -444,12 +452,13 @@ def bootstrap_interval(
         F.sum("_c").alias("n"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("mean")
     )
     blocks = -(-replicates // block)
-    cells = freq.select(
+    chunks = freq.groupBy(*keys).agg(F.ceil(F.count("*") / chunk_values).alias("_chunks"))
+    cells = freq.join(chunks, keys).select(
         *keys,
         "_v",
         "_c",
         F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("_gseed"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_v")), F.lit(value_chunks)).cast("int").alias("_chunk"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("_v")), F.col("_chunks")).cast("int").alias("_chunk"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk"),
     )
     key_fields = [f for f in cells.schema.fields if f.name in keys]

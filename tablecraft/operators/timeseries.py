@@ -1,8 +1,9 @@
 """Coverage checks and regular grids for hourly series.
 
-A series is bounded by its time span (one slot per hour), so per-series
-work never grows with the number of series in one task.  Grid generation
-uses ``sequence`` on zone-free timestamps, which ignores daylight-saving
+Grids are laid out in two steps: stretches of 24 slots first, which are dealt
+over all tasks, then the slots of each stretch.  So a single reading with a
+wrong year makes a long series, but never a large row or a slow task.  Both
+steps use ``sequence`` on zone-free timestamps, which ignores daylight-saving
 changes, and the observed slots are joined back on the series key and slot.
 """
 
@@ -38,8 +39,10 @@ def time_grid(df: DataFrame, ts: str, by: Sequence[str], step_hours: int = 1, sl
     """Every slot from each series' first to last timestamp, flagged when observed."""
     data = df.where(F.col(ts).isNotNull())
     spans = data.groupBy(*by).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    step = F.expr(f"INTERVAL {int(step_hours)} HOURS")
-    grid = spans.select(*by, F.explode(F.sequence("_first", "_last", step)).alias(slot))
+    hours = lambda n: F.expr(f"INTERVAL {n * int(step_hours)} HOURS")
+    stretches = spans.select(*by, "_last", F.explode(F.sequence("_first", "_last", hours(24))).alias("_start"))
+    slots = F.sequence("_start", F.least(F.col("_start") + hours(23), "_last"), hours(1))
+    grid = stretches.repartition(*by, "_start").select(*by, F.explode(slots).alias(slot))
     seen = data.select(*by, F.col(ts).alias(slot)).distinct().withColumn("_seen", F.lit(True))
     return grid.join(seen, [*by, slot], "left").select(
         *by, slot, F.coalesce(F.col("_seen"), F.lit(False)).alias("observed")

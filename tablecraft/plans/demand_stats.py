@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.rowwise import apply_rows
+from tablecraft.functions.rowwise import apply_rows_once
 from tablecraft.functions.rules import day_type
 from tablecraft.operators import aggregate as agg
 from tablecraft.operators import explore, missing, ordering, profile, timeseries
@@ -210,14 +210,9 @@ def demand_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of rows, readings, stations, counters and parseable hours."""
     from tablecraft.plans.readings import reading_hour
 
-    raw = readings(spark, data_dir)
-    return raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("reading_id").alias("n_readings"),
-        F.count_distinct("station_id").alias("n_stations"),
-        F.count_distinct("station_id", "counter_no").alias("n_counters"),
-        F.count_distinct(reading_hour()).alias("n_hours"),
-    )
+    raw = readings(spark, data_dir).withColumn("hour", reading_hour())
+    counts = {"n_readings": "reading_id", "n_stations": "station_id", "n_counters": ["station_id", "counter_no"], "n_hours": "hour"}
+    return agg.count_distinct_each(raw, counts)
 
 
 DEMAND_COLUMN_BOUNDS_SQL = """
@@ -723,9 +718,9 @@ FROM u
 
 
 def demand_day_type_rowwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day type from a Python row function, run on Arrow batches."""
+    """Day type from a Python row function, called once per combination of flags."""
     u = unique_readings(readings(spark, data_dir), ["holiday", "workingday"])
-    return u.select("reading_id", apply_rows(day_type_of, ["holiday", "workingday"], "int").alias("day_type"))
+    return apply_rows_once(u, day_type_of, ["holiday", "workingday"], "int", "day_type").select("reading_id", "day_type")
 
 
 def monthly_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

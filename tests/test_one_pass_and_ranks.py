@@ -57,6 +57,18 @@ def test_quantiles_count_few_values_one_by_one(spark):
     assert near.count() < 300
 
 
+def test_quantiles_of_groups_of_any_size(spark):
+    rng = np.random.default_rng(6)
+    groups = {n: rng.normal(size=n) for n in [*range(1, 60), 100, 500, 1999, 2001, 5003]}
+    df = spark.createDataFrame([(n, float(x)) for n, xs in groups.items() for x in xs], "n int, x double").cache()
+    probs = {"a": 0.025, "b": 0.5, "c": 0.975}
+    for row in aggregate.exact_quantiles(df, "n", "x", probs, None).collect():
+        assert row[1:] == pytest.approx(np.quantile(groups[row.n], list(probs.values())), abs=1e-12)
+    for n in (1, 40, 1999, 5003):
+        row = aggregate.exact_quantiles(df.where(F.col("n") == n), None, "x", probs, None).first()
+        assert tuple(row) == pytest.approx(np.quantile(groups[n], list(probs.values())), abs=1e-12)
+
+
 def test_correlations_use_rows_with_both_values(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(400, 4)) + [0, 2011, 5, 0]
