@@ -159,16 +159,20 @@ def mix_sources(
 
     A NULL level is a source of its own.  Rows that repeat an id are in or out
     together.  The document that reaches a leaf's budget is in as a whole, so the
-    leaf exceeds it by less than that document.  An empty table gives an empty result.  ``docs`` must
-    not have columns named leaf, epochs, cut or epoch.
+    leaf exceeds it by less than that document.  An empty table gives an empty result.  Other columns
+    come through unchanged, save that a column named epoch is replaced.
     """
     plan = F.broadcast(mixing_plan(docs, levels, weights, share, max_epochs, seed))
     more = (_order(F.col("epochs"), seed) <= F.col("cut")) & (F.col("epochs") < max_epochs)
     times = F.col("epochs") + more.cast("int")
+    # Packed rows keep their columns apart from those of the plan.
     return (
-        docs.withColumn("leaf", _leaf(levels))
+        docs.select("doc_id", _leaf(levels).alias("leaf"), F.struct("*").alias("document"))
         .join(plan, "leaf")
         .withColumn("times", times)
         .where("times > 0")
-        .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch"))
+        .select(
+            *(F.col("document")[c].alias(c) for c in docs.columns if c != "epoch"),
+            F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch"),
+        )
     )
