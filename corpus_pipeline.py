@@ -35,10 +35,12 @@ def _only_kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataF
     equal documents one with an id stays.
     """
     row_hash = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("row_key", F.coalesce("doc_id", row_hash))
-    kept = find(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("kept")
+    # Packed rows keep their columns, whatever their names, apart from the key.
+    keyed = docs.select(F.coalesce("doc_id", row_hash).alias("row_key"), F.struct("*").alias("document"))
+    kept = find(keyed.select(F.col("row_key").alias("doc_id"), "document.text")).where("kept")
     # The key stays until repetitions are gone, so that texts move only once.
-    return keyed.join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").distinct().select(*docs.columns)
+    found = keyed.join(kept.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").distinct()
+    return found.select("document.*")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,13 +49,14 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only_kept(docs, near_duplicates)
+    """One document of each group that shares at least 80 % of its two-word shingles."""
+    return _only_kept(docs, lambda texts: near_duplicates(texts, shingle_words=2))
 
 
 def balanced(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, and those of sources below their target weight up to three times."""
-    return mixed_documents(docs, share=None, max_epochs=3).select(*docs.columns)
+    packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
+    return mixed_documents(packed, share=None, max_epochs=3).select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
