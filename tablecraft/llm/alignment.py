@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,6 +29,8 @@ from tablecraft.llm.pieces import BLANK
 from tablecraft.llm.text import map_texts
 from tablecraft.session import ensure_checkpoint_dir
 
+#: Units whose tokens a worker remembers between slices; those used since the last clearing stay.
+REMEMBERED = 150_000
 #: Id pairs whose corpus counts are sent to every task; the counts of all others are joined.
 COMMON_PAIRS = 500_000
 #: Pairs a task counts before it passes the counts on.
@@ -75,12 +78,23 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)
         ]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.earlier: dict[str, tuple[bytes, bytes]] = {}
 
     def tokenize(self, units: list[str]) -> tuple[Tokens, Tokens]:
         """The tokens of units that start with a blank, which the second tokenizer adds itself."""
-        a = [found.ids for found in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        b = self.b.encode([unit[1:] for unit in units], num_threads=1)
-        return _flat(a), _flat(b)
+        known, earlier = self.known, self.earlier
+        missing = [unit for unit in units if unit not in known]
+        known.update((unit, earlier[unit]) for unit in missing if unit in earlier)
+        new = [unit for unit in missing if unit not in known]
+        if new:
+            a = _packed([found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False)])
+            b = _packed(self.b.encode([unit[1:] for unit in new], num_threads=1))
+            known.update(zip(new, zip(a, b, strict=True), strict=True))
+        found = [known[unit] for unit in units]
+        if len(known) > REMEMBERED:
+            self.earlier, self.known = known, {}
+        return _flat([a for a, _ in found]), _flat([b for _, b in found])
 
     def faithful(self, units: list[str], a: Tokens, b: Tokens) -> np.ndarray:
         """Whether the tokens of each unit spell its bytes."""
@@ -95,9 +109,14 @@ class Aligner:
         return ok
 
 
-def _flat(ids: list[list[int]]) -> Tokens:
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return Tokens(np.fromiter((i for found in ids for i in found), np.int64, int(counts.sum())), counts)
+def _packed(ids: list[list[int]]) -> list[bytes]:
+    """Token ids as bytes, which take less room than numbers and join quickly."""
+    return [array("i", found).tobytes() for found in ids]
+
+
+def _flat(packed: list[bytes]) -> Tokens:
+    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // array("i").itemsize
+    return Tokens(np.frombuffer(b"".join(packed), np.intc).astype(np.int64), counts)
 
 
 @lru_cache(maxsize=1)
@@ -187,12 +206,14 @@ def _document_links(texts: list[str], aligner: Aligner, width: int) -> dict:
     # All links of all units of a document, then each pair once.
     of_unit = n_pairs[unit]
     link = np.arange(of_unit.sum()) + np.repeat((np.cumsum(n_pairs) - n_pairs)[unit] - np.cumsum(of_unit) + of_unit, of_unit)
-    link_doc, pairs, times = np.repeat(doc, of_unit), found.links[link], found.times[link]
-    order = np.lexsort((pairs, link_doc))
-    link_doc, pairs, times = link_doc[order], pairs[order], times[order]
-    new = np.flatnonzero((np.diff(link_doc, prepend=-1) != 0) | (np.diff(pairs, prepend=-1) != 0))
-    times = np.add.reduceat(times, new) if len(new) else times
-    bounds = np.searchsorted(link_doc[new], np.arange(len(units) + 1)).astype(np.int32)
+    pairs, place = np.unique(found.links, return_inverse=True)
+    keys = np.repeat(doc, of_unit) * len(pairs) + place[link]
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.diff(keys, prepend=-1))
+    times = np.add.reduceat(found.times[link[order]], new) if len(new) else found.times
+    bounds = np.searchsorted(keys[new], np.arange(len(units) + 1) * len(pairs)).astype(np.int32)
+    pairs = pairs[keys[new] % max(len(pairs), 1)]
     texts_of = found.text
     return {
         "n_a": total(found.n_a),
@@ -202,7 +223,7 @@ def _document_links(texts: list[str], aligner: Aligner, width: int) -> dict:
         "groups_sha256": [
             hashlib.sha256(";".join(map(texts_of.__getitem__, u)).encode()).hexdigest() if u else "" for u in units
         ],
-        "pairs": pa.ListArray.from_arrays(bounds, pa.array(pairs[new])),
+        "pairs": pa.ListArray.from_arrays(bounds, pa.array(pairs)),
         "times": pa.ListArray.from_arrays(bounds, pa.array(times)),
     }
 
