@@ -30,7 +30,7 @@ from tablecraft.llm.text import map_texts
 from tablecraft.session import ensure_checkpoint_dir
 
 #: Units whose tokens a worker remembers between slices; those used since the last clearing stay.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Id pairs whose corpus counts are sent to every task; the counts of all others are joined.
 COMMON_PAIRS = 500_000
 #: Pairs a task counts before it passes the counts on.
@@ -82,7 +82,10 @@ class Aligner:
         self.earlier: dict[str, tuple[bytes, bytes]] = {}
 
     def tokenize(self, units: list[str]) -> tuple[Tokens, Tokens]:
-        """The tokens of units that start with a blank, which the second tokenizer adds itself."""
+        """The tokens of units that start with a blank, which the second tokenizer adds itself.
+
+        Units that either tokenizer does not spell out exactly have none.
+        """
         known, earlier = self.known, self.earlier
         missing = [unit for unit in units if unit not in known]
         known.update((unit, earlier[unit]) for unit in missing if unit in earlier)
@@ -91,12 +94,14 @@ class Aligner:
             a = _packed([found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False)])
             b = _packed(self.b.encode([unit[1:] for unit in new], num_threads=1))
             known.update(zip(new, zip(a, b, strict=True), strict=True))
+            for i in np.flatnonzero(~self._faithful(new, _flat(a), _flat(b))):
+                known[new[i]] = (b"", b"")
         found = [known[unit] for unit in units]
         if len(known) > REMEMBERED:
             self.earlier, self.known = known, {}
         return _flat([a for a, _ in found]), _flat([b for _, b in found])
 
-    def faithful(self, units: list[str], a: Tokens, b: Tokens) -> np.ndarray:
+    def _faithful(self, units: list[str], a: Tokens, b: Tokens) -> np.ndarray:
         """Whether the tokens of each unit spell its bytes."""
         ok = np.ones(len(units), bool)
         wanted = [unit.encode() for unit in units]
@@ -193,10 +198,9 @@ def _document_links(texts: list[str], aligner: Aligner, width: int) -> dict:
     units = [[index.setdefault(u, len(index)) for u in _UNIT.findall(" " + t)] if t else [] for t in texts]
     distinct = list(index)
     a, b = aligner.tokenize(distinct)
-    ok = aligner.faithful(distinct, a, b)
-    if not ok.all():
-        units = [found if ok[found].all() else [] for found in units]
-        a, b = (Tokens(t.ids[np.repeat(ok, t.counts)], t.counts * ok) for t in (a, b))
+    spelt = a.counts > 0
+    if not spelt.all():
+        units = [found if spelt[found].all() else [] for found in units]
     found, n_pairs = align(a, b, aligner.a_sizes, aligner.b_sizes, width)
 
     lengths = np.fromiter(map(len, units), np.int64, len(units))
