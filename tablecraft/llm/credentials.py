@@ -1,15 +1,18 @@
 """Find credentials in documents: fixed patterns, and a small network for the rest.
 
 Three patterns find assigned secrets (``password = ...``), cloud access keys
-and long hexadecimal strings.  Every other long token with digits or mixed
-case is a candidate: a convolutional network reads its characters and their
-surroundings and decides whether it looks like a secret too.
+and long hexadecimal strings.  Every other token of eight or more characters with
+digits or inner capitals is a candidate: a convolutional network reads it and
+its surroundings, in overlapping windows that cover all of it, and decides
+whether it looks like a secret too.
 
 The network is trained on labelled findings: candidates of the same corpus
-that a pattern found, or did not.  Half of the training examples have their
-surroundings blanked out, so that the network also learns how a secret itself
-looks and not only the words in front of it.  Its scores are calibrated on
-findings held out from training, and the threshold is the highest one that
+that a pattern found, or did not.  What no pattern found may still be a secret,
+so most examples of secrets are respelled: random characters of a common
+key alphabet take the place of their own, and they stand in the surroundings of
+any other token, an ordinary word of each document among them.  Random strings then stand for secrets far more often than for harmless
+tokens, whatever the patterns missed.  Scores are calibrated on held-out
+findings, respelled ones among them, and the threshold is the highest one that
 still recalls the wanted share of them.
 """
 
@@ -34,11 +37,31 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{8,}")
+_WORD = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z]{4,}(?![A-Za-z0-9+/_=-])")
 _MIXED = re.compile(r"[0-9]|.[A-Z]")
 
 BEFORE, INSIDE = 32, 48
 WINDOW = BEFORE + INSIDE
+#: Distance between the windows of a long token.
+STEP = 24
+#: Characters behind a token that its last window holds at least.
+AFTER = 16
+#: Added to the bytes of the candidate itself, which are ASCII, to tell them from their surroundings.
+MARK = 128
+#: Least length of the random keys that the network learns from.
+SHORTEST_KEY = 12
+
+#: Alphabets that keys are written in: hexadecimal, capitals and digits, letters and digits, Base64.
+_ALPHABETS = [
+    np.frombuffer(letters, np.uint8)
+    for letters in (
+        b"0123456789abcdef",
+        b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+        b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+        b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    )
+]
 
 _SCHEMA = (
     "doc_id long, n_assign long, n_access long, n_hex long, base string, "
@@ -58,18 +81,58 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Long tokens that may be secrets, with the characters around them; ``known`` if a pattern found them."""
+    """Windows over the tokens that may be secrets; ``known`` if a pattern found the token.
+
+    A window has BEFORE characters in front of a place in the token and INSIDE
+    from there on.  Longer tokens have several, which overlap and reach beyond their end.
+    """
     out = []
     for m in _TOKEN.finditer(text):
-        if not _MIXED.search(m[0]):
-            continue
-        start, end = m.span()
-        window = text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : start + INSIDE].ljust(INSIDE)
-        known = any(s < end and e > start for s, _, e in spans)
-        out.append({"start": start, "end": end, "known": known, "window": window.encode("latin-1", "replace")})
+        if _MIXED.search(m[0]):
+            start, end = m.span()
+            known = any(s < end and e > start for s, _, e in spans)
+            for place in range(start, max(start + 1, end + AFTER - INSIDE + STEP), STEP):
+                out.append({"start": start, "end": end, "known": known, "window": _window(text, start, end, place)})
     return out
 
 
+def ordinary_word(text: str) -> list[dict]:
+    """The first word in the second half of a text as a harmless example, if there is one; its ``start`` is -1."""
+    m = _WORD.search(text, len(text) // 2)
+    return [{"start": -1, "end": -1, "known": False, "window": _window(text, *m.span(), m.start())}] if m else []
+
+
+def _window(text: str, start: int, end: int, place: int) -> bytes:
+    first = max(0, place - BEFORE)
+    piece = text[first : place + INSIDE].encode("ascii", "replace")
+    window = np.full(WINDOW, 32, np.uint8)
+    offset = BEFORE - (place - first)
+    window[offset : offset + len(piece)] = np.frombuffer(piece, np.uint8)
+    window[max(0, start - place + BEFORE) : end - place + BEFORE] += MARK
+    return window.tobytes()
+
+
+def respelled(windows: np.ndarray, others: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Random keys in place of the candidates, surrounded by what surrounds ``others``.
+
+    A key is as long as the candidate or shorter, but not below SHORTEST_KEY.
+    """
+    out = np.empty_like(windows)
+    around = others[rng.integers(0, len(others), len(windows))]
+    # What follows the other token moves to the end of the key.
+    end, other_end = (WINDOW - (w[:, ::-1] >= MARK).argmax(1)[:, None] for w in (windows, around))
+    spare = np.maximum((windows >= MARK).sum(1, keepdims=True) - SHORTEST_KEY, 0)
+    end -= (rng.random(end.shape) * (spare + 1)).astype(end.dtype)
+    inside = (windows >= MARK) & (np.arange(WINDOW) < end)
+    place = np.arange(WINDOW) + np.where(np.arange(WINDOW) < end, 0, other_end - end)
+    moved = np.take_along_axis(around, np.minimum(place, WINDOW - 1), 1)
+    blank = (place >= WINDOW) | (moved >= MARK)
+    which = rng.integers(0, len(_ALPHABETS), len(windows))
+    for k, letters in enumerate(_ALPHABETS):
+        out[which == k] = letters[rng.integers(0, len(letters), (int((which == k).sum()), WINDOW))] + MARK
+    return np.where(inside, out, np.where(blank, 32, moved)).astype(np.uint8)
+
+
 def _spell(spans: Iterable[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -112,11 +175,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train_network(
-    windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12, filters: int = 16, seed: int = 5
+    windows: np.ndarray, labels: np.ndarray, recall: float = 0.98, steps: int = 1200, filters: int = 16, seed: int = 5
 ) -> CharNetwork | None:
     """Fit the network, calibrate it and set its threshold; None without examples of both classes.
 
-    A quarter of the examples is held out for calibration and threshold.
+    A quarter of the examples is held out for calibration and threshold.  Every
+    batch holds as many secrets as other tokens, however rare they are.  Other
+    tokens that score like secrets after a third of the steps are left out.  Two
+    thirds of the secrets are respelled each time they are seen, and half of
+    all other examples lose what stands in front of them.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
@@ -127,28 +194,35 @@ def train_network(
     net = CharNetwork(normal(256, dims), normal(CharNetwork.WIDTH * dims, filters), normal(filters), normal(3 * filters + 1))
     params = [*net[:4]]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    weight = np.where(labels == 1, 0.5 / labels[fit].mean(), 0.5 / (1 - labels[fit]).mean())
-    step = 0
-    for _ in range(epochs):
-        rng.shuffle(fit)
-        for i in range(0, len(fit), 64):
-            rows = fit[i : i + 64]
-            batch = windows[rows].copy()
-            batch[rng.random(len(rows)) < 0.5, :BEFORE] = 32
-            step += 1
-            for k, g in enumerate(_gradients(CharNetwork(*params), batch, labels[rows], weight[rows])):
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                params[k] = params[k] - (rate * first[k] / (np.sqrt(second[k]) + 1e-7)).astype(np.float32)
-    return _calibrated(CharNetwork(*params), windows[held], labels[held], recall)
-
-
-def _gradients(net: CharNetwork, windows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+    known, others = fit[labels[fit] == 1], fit[labels[fit] == 0]
+    for step in range(1, steps + 1):
+        if step == steps // 3:
+            # What already looks like most random keys is no safe example of a harmless token.
+            net = CharNetwork(*params)
+            keys = respelled(windows[rng.choice(known, 1000)], windows[others], rng)
+            safe = others[net.logits(windows[others]) < np.quantile(net.logits(keys), 0.1)]
+            others = safe if len(safe) else others
+        rows = np.concatenate([rng.choice(others, 32), rng.choice(known, 32)])
+        batch = windows[rows].copy()
+        anew = (labels[rows] == 1) & (rng.random(len(rows)) < 2 / 3)
+        batch[anew] = respelled(batch[anew], windows[others], rng)
+        batch[:, :BEFORE][(rng.random(len(rows)) < 0.5)[:, None] & (batch[:, :BEFORE] < MARK)] = 32
+        for k, g in enumerate(_gradients(CharNetwork(*params), batch, labels[rows])):
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            params[k] = params[k] - (rate * first[k] / (np.sqrt(second[k]) + 1e-7)).astype(np.float32)
+    # Enough respelled secrets that the lowest hundredths of their scores are no accident.
+    secrets = rng.choice(held[labels[held] == 1], max(len(held), 2000))
+    tested = np.concatenate([windows[held], respelled(windows[secrets], windows[held], rng)])
+    return _calibrated(CharNetwork(*params), tested, np.concatenate([labels[held], labels[secrets]]), recall)
+
+
+def _gradients(net: CharNetwork, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     patches, maps, pooled = net._layers(windows)
     n, steps, filters = maps.shape
     edge = BEFORE - net.WIDTH + 1
-    error = ((_sigmoid(pooled @ net.out) - labels) * weight / n).astype(np.float32)
+    error = ((_sigmoid(pooled @ net.out) - labels) / n).astype(np.float32)
     back = error[:, None] * net.out
     d_maps = np.zeros_like(maps)
     rows, cols = np.arange(n)[:, None], np.arange(filters)
@@ -187,7 +261,9 @@ def find_secrets(
     base_sha256 (digest of the patterns' spans) and spans (all spans as
     ``kind:start:end``, comma-joined; the network's have kind ``model``).
 
-    At most ``max_examples`` candidates of each class train the network; where
+    Secrets without a digit or an inner capital, or of fewer than eight
+    characters, are found by the patterns only.  At most ``max_examples``
+    windows of each class train the network; where
     a corpus has too few of either, only the patterns apply.  NULL and empty
     texts have no secrets; an empty table gives an empty result; repeated rows
     are searched each; other columns are ignored.
@@ -202,7 +278,7 @@ def find_secrets(
             "doc_id": ids, "n_assign": counts[0], "n_access": counts[1], "n_hex": counts[2],
             "base": [_spell(s) for s in spans],
             "candidates": pa.array(
-                [candidates(t, s) for t, s in zip(plain, spans, strict=True)],
+                [candidates(t, s) + ordinary_word(t) for t, s in zip(plain, spans, strict=True)],
                 pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("known", pa.bool_()), ("window", pa.binary())])),
             ),
         }
@@ -213,13 +289,13 @@ def find_secrets(
     def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("candidates").to_pylist()
-            new = [(i, c) for i, row in enumerate(rows) for c in row if not c["known"]]
-            extra: list[list[tuple[int, int, int]]] = [[] for _ in rows]
+            new = [(i, c) for i, row in enumerate(rows) for c in row if not c["known"] and c["start"] >= 0]
+            extra: list[set[tuple[int, int, int]]] = [set() for _ in rows]
             if network and new:
                 windows = np.frombuffer(b"".join(c["window"] for _, c in new), np.uint8).reshape(-1, WINDOW)
                 for (i, c), score in zip(new, network.scores(windows), strict=True):
                     if score >= network.threshold:
-                        extra[i].append((c["start"], 3, c["end"]))
+                        extra[i].add((c["start"], 3, c["end"]))
             spans = [_merge(base, more) for base, more in zip(batch.column("base").to_pylist(), extra, strict=True)]
             kept = [batch.column(c) for c in ("doc_id", "n_assign", "n_access", "n_hex", "base")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(spans, pa.string())], ["doc_id", "n_assign", "n_access", "n_hex", "base", "spans"])
@@ -230,11 +306,11 @@ def find_secrets(
     )
 
 
-def _merge(base: str, more: list[tuple[int, int, int]]) -> str:
+def _merge(base: str, more: set[tuple[int, int, int]]) -> str:
     if not more:
         return base
     parts = [part.split(":") for part in base.split(",") if part]
-    return _spell(sorted([(int(start), KINDS.index(kind), int(end)) for kind, start, end in parts] + more))
+    return _spell(sorted([(int(start), KINDS.index(kind), int(end)) for kind, start, end in parts] + list(more)))
 
 
 def labelled_findings(found: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.llm.spread import join_heavy
 from tablecraft.llm.text import IS_SPACE, map_texts, text_bytes
 from tablecraft.session import ensure_checkpoint_dir
 
@@ -123,7 +124,7 @@ def exact_duplicates(
     groups = rows.groupBy(_GROUP).agg(
         F.max_by("doc_id", F.struct("n_chars", -F.col("doc_id"))).alias("keep_id"), F.count("*").alias("group_size")
     )
-    return rows.join(groups, _GROUP).select(
+    return join_heavy(rows, groups.checkpoint(), _GROUP, "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
@@ -134,7 +135,7 @@ def _told_apart(prints: DataFrame, docs: DataFrame) -> DataFrame | None:
     pending, parts, done = prints.select("doc_id", *key).where("n_bytes > 0"), None, 0
     while True:
         leaders = pending.groupBy(key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        members = pending.join(leaders, key).select("doc_id", "leader")
+        members = join_heavy(pending, leaders.checkpoint(), key, "n").select("doc_id", "leader").distinct()
         differing = _differing(members, docs).checkpoint()
         if parts is not None:
             # What now equals its new leader keeps the part it was given last.

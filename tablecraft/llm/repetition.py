@@ -36,13 +36,18 @@ class Limits(NamedTuple):
     ``min_run``: shorter repeated runs do not count as repetition.
     ``covered``: largest share of the words inside repeated runs.
     ``longest``: largest share of the words in one repeated run.
+
+    A passage that stands twice covers twice its length, so ``longest`` matters
+    for repetitions that overlap, and ``covered`` for all others.  Both are well
+    below ``window_percent``: long runs are a surer sign than three-word windows,
+    which common phrases repeat too.
     """
 
     min_words: int = 50
     window_percent: int = 50
     min_run: int = 8
-    covered: float = 0.4
-    longest: float = 0.25
+    covered: float = 0.3
+    longest: float = 0.2
 
 
 def suffix_array(symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
