@@ -6,7 +6,7 @@ checkpoint folder and read back, so a caller sees what other readers would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.calendar import parse_timestamp
@@ -127,3 +127,93 @@ def payroll_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("total").alias("team_payroll"),
         "levels",
     )
+
+
+PAYROLL_BRIDGE_SQL = """
+WITH a AS (
+  SELECT * FROM employees_update
+  UNION ALL SELECT * FROM employees e WHERE NOT EXISTS (SELECT 1 FROM employees_update u WHERE u.empno = e.empno)),
+p AS (SELECT b.empno IS NOT NULL AS was, a.empno IS NOT NULL AS is_now, b.deptno AS d0, a.deptno AS d1,
+             coalesce(b.sal, 0) AS s0, coalesce(a.sal, 0) AS s1
+      FROM employees b FULL JOIN a ON a.empno = b.empno),
+r AS (SELECT d0 AS deptno, 1 AS n0, 0 AS n1, s0 AS opening, 0 AS joined, 0 AS moved_in,
+             CASE WHEN d0 IS DISTINCT FROM d1 THEN s0 ELSE 0 END AS moved_out, 0 AS pay_change, 0 AS closing FROM p WHERE was
+      UNION ALL
+      SELECT d1, 0, 1, 0, CASE WHEN NOT was THEN s1 ELSE 0 END, CASE WHEN was AND d0 IS DISTINCT FROM d1 THEN s1 ELSE 0 END,
+             0, CASE WHEN was AND d0 IS NOT DISTINCT FROM d1 THEN s1 - s0 ELSE 0 END, s1 FROM p WHERE is_now)
+SELECT r.deptno, any_value(d.dname) AS department, sum(n0)::BIGINT AS staff_before, sum(n1)::BIGINT AS staff_after,
+       sum(opening)::BIGINT AS opening, sum(joined)::BIGINT AS joined, sum(moved_in)::BIGINT AS moved_in,
+       sum(moved_out)::BIGINT AS moved_out, sum(pay_change)::BIGINT AS pay_change, sum(closing)::BIGINT AS closing
+FROM r LEFT JOIN departments d ON d.deptno = r.deptno GROUP BY r.deptno
+"""
+
+
+def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a later extract moves each department's payroll: joiners, transfers and changed pay.
+
+    In every row opening + joined + moved_in - moved_out + pay_change = closing.
+    The extract only adds or replaces people, so each person in the register
+    before is there after, too.  Each counts where they were and where they
+    are; both entries are added up per department before they are shuffled.
+    """
+    pay = F.coalesce("sal", F.lit(0)).cast("long").alias("pay")
+    before = employees(spark, data_dir).select("empno", F.struct("deptno", pay).alias("old"))
+    extract = read_table(spark, data_dir, "employees_update").select("empno", F.struct("deptno", pay).alias("new"))
+    people = before.join(extract, "empno", "full").withColumn("new", F.coalesce("new", "old"))
+    stayed = F.col("old.deptno").eqNullSafe(F.col("new.deptno"))
+    known, nothing = F.col("old").isNotNull(), F.lit(0).cast("long")
+
+    def entry(deptno: str, **amounts):
+        names = ["staff_before", "staff_after", "opening", "joined", "moved_in", "moved_out", "pay_change", "closing"]
+        return F.struct(F.col(deptno).alias("deptno"), *[amounts.get(n, nothing).cast("long").alias(n) for n in names])
+
+    old, new = F.col("old.pay"), F.col("new.pay")
+    leaves = entry("old.deptno", staff_before=F.lit(1), opening=old, moved_out=F.when(stayed, 0).otherwise(old))
+    arrives = entry(
+        "new.deptno",
+        staff_after=F.lit(1),
+        joined=F.when(known, 0).otherwise(new),
+        moved_in=F.when(known & ~stayed, new).otherwise(0),
+        pay_change=F.when(known & stayed, new - old).otherwise(0),
+        closing=new,
+    )
+    entries = people.select(F.explode(F.when(known, F.array(leaves, arrives)).otherwise(F.array(arrives))).alias("e")).select("e.*")
+    amounts = entries.columns[1:]
+    moved = entries.groupBy("deptno").agg(*[F.sum(c).alias(c) for c in amounts])
+    return moved.join(_department_names(spark, data_dir), "deptno", "left").select("deptno", "department", *amounts)
+
+
+def _department_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments(spark, data_dir).groupBy("deptno").agg(F.min("dname").alias("department"))
+
+
+#: Lowest and highest salary of the grades 1 to 5.
+PAY_GRADES = [(700, 1200), (1201, 1400), (1401, 2000), (2001, 3000), (3001, 9999)]
+
+PAY_GRADE_STRUCTURE_SQL = """
+WITH g AS (
+  SELECT deptno, sal, CASE WHEN sal BETWEEN 700 AND 1200 THEN 1 WHEN sal BETWEEN 1201 AND 1400 THEN 2
+         WHEN sal BETWEEN 1401 AND 2000 THEN 3 WHEN sal BETWEEN 2001 AND 3000 THEN 4
+         WHEN sal BETWEEN 3001 AND 9999 THEN 5 ELSE 0 END AS grade FROM employees)
+SELECT g.deptno, any_value(d.dname) AS department, grade, count(*) AS n_staff,
+       count(*) / sum(count(*)) OVER (PARTITION BY g.deptno) AS share, avg(sal) AS mean_sal
+FROM g LEFT JOIN departments d ON d.deptno = g.deptno GROUP BY g.deptno, grade
+"""
+
+
+def pay_grade_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's staff by salary grade; salaries outside all grades, and missing ones, are grade 0."""
+    grade = F.lit(0)
+    for number, (low, high) in enumerate(PAY_GRADES, 1):
+        grade = F.when(F.col("sal").between(low, high), number).otherwise(grade)
+    sizes = (
+        employees(spark, data_dir)
+        .groupBy("deptno", grade.alias("grade"))
+        .agg(F.count("*").alias("n_staff"), F.avg("sal").alias("mean_sal"))
+    )
+    share = F.col("n_staff") / F.sum("n_staff").over(Window.partitionBy("deptno"))
+    return (
+        sizes.withColumn("share", share)
+        .join(_department_names(spark, data_dir), "deptno", "left")
+        .select("deptno", "department", "grade", "n_staff", "share", "mean_sal")
+    )

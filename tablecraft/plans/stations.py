@@ -109,3 +109,56 @@ def station_daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         (corrected != F.col("published")).alias("restated"),
     ).write.parquet(f"{path}/restated")
     return spark.read.parquet(f"{path}/restated")
+
+
+WEATHER_RENTAL_LOSS_SQL = """
+WITH k AS (
+  SELECT station_id, counter_no, season, holiday, workingday, weather, "count" AS n,
+         try_strptime(trim(datetime), '%Y-%m-%d %H:%M:%S') AS t
+  FROM (SELECT DISTINCT ON (reading_id) * FROM hourly_demand)
+  WHERE season BETWEEN 1 AND 4 AND weather BETWEEN 1 AND 4
+    AND ((holiday = 0 AND workingday IN (0, 1)) OR (holiday = 1 AND workingday = 0))
+    AND (humidity IS NULL OR humidity BETWEEN 0 AND 100) AND casual >= 0 AND registered >= 0
+    AND "count" = casual + registered),
+v AS (SELECT *, year(t) AS y, hour(t) AS h FROM k WHERE t IS NOT NULL),
+c AS (SELECT station_id, counter_no, y, season, holiday, workingday, h, avg(n) AS usual
+      FROM v WHERE weather = 1 GROUP BY ALL)
+SELECT weather, count(*) AS n_readings, count(usual) AS n_compared,
+       coalesce(sum(n) FILTER (usual IS NOT NULL), 0)::BIGINT AS actual, coalesce(sum(usual), 0) AS expected,
+       1 - coalesce(sum(n) FILTER (usual IS NOT NULL), 0) / nullif(sum(usual), 0) AS loss
+FROM v LEFT JOIN c USING (station_id, counter_no, y, season, holiday, workingday, h)
+WHERE weather <> 1 GROUP BY weather
+"""
+
+
+def weather_rental_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rentals that each kind of bad weather costs.
+
+    Every reading in bad weather is held against the mean of clear readings of
+    the same counter, year, season, day type and hour.  One aggregate over
+    these cells gives the clear mean and the sums per weather, so readings are
+    added up where they are read and never joined.
+    """
+    cell = ["station_id", "counter_no", "year", "season", "holiday", "workingday", "hour"]
+    sums = (
+        valid_readings(readings(spark, data_dir))
+        .withColumns({"year": F.year("rdate"), "hour": F.hour("rdate")})
+        .groupBy(*cell, "weather")
+        .agg(F.count("*").alias("n"), F.sum("count").alias("total"))
+    )
+    per_weather = F.collect_list(F.struct("weather", "n", "total"))
+    clear = F.max(F.when(F.col("weather") == 1, F.col("total") / F.col("n")))
+    return (
+        sums.groupBy(*cell)
+        .agg(clear.alias("usual"), per_weather.alias("kinds"))
+        .select("usual", F.inline("kinds"))
+        .where("weather != 1")
+        .groupBy("weather")
+        .agg(
+            F.sum("n").alias("n_readings"),
+            F.coalesce(F.sum(F.when(F.col("usual").isNotNull(), F.col("n"))), F.lit(0)).alias("n_compared"),
+            F.coalesce(F.sum(F.when(F.col("usual").isNotNull(), F.col("total"))), F.lit(0)).alias("actual"),
+            F.coalesce(F.sum(F.col("usual") * F.col("n")), F.lit(0.0)).alias("expected"),
+        )
+        .withColumn("loss", F.when(F.col("expected") != 0, 1 - F.col("actual") / F.col("expected")))
+    )

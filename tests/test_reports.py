@@ -23,6 +23,9 @@ JOBS = [
     (register, "emp_concat_rows_as_text", register.EMP_CONCAT_ROWS_AS_TEXT_SQL),
     (register, "staff_directory", register.STAFF_DIRECTORY_SQL),
     (register, "payroll_by_manager", register.PAYROLL_BY_MANAGER_SQL),
+    (register, "payroll_bridge", register.PAYROLL_BRIDGE_SQL),
+    (register, "pay_grade_structure", register.PAY_GRADE_STRUCTURE_SQL),
+    (stations, "weather_rental_loss", stations.WEATHER_RENTAL_LOSS_SQL),
     (stations, "station_coverage", stations.STATION_COVERAGE_SQL),
     (stations, "station_daily_restatement", stations.STATION_DAILY_RESTATEMENT_SQL),
     (ds, "demand_segment_profile", ds.DEMAND_SEGMENT_PROFILE_SQL),
@@ -41,6 +44,12 @@ def test_job_runs_on_missing_and_repeated_values(spark, module, name):
     assert getattr(module, name)(spark, os.path.join(data_root(), "odd")).count() > 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_payroll_movements_add_up(spark, folder):
+    rows = register.payroll_bridge(spark, os.path.join(data_root(), folder)).collect()
+    assert all(r.opening + r.joined + r.moved_in - r.moved_out + r.pay_change == r.closing for r in rows)
+
+
 def _table(data_dir, name):
     return pd.read_parquet(os.path.join(data_dir, f"{name}.parquet"))
 
