@@ -1,10 +1,11 @@
 """Language-model scores of documents from a probabilistic suffix tree.
 
 The tree models how texts are spelled, symbol by symbol.  Its nodes are
-contexts of up to ``DEPTH`` preceding bytes.  A longer context stays only if it
-is frequent enough and its next-symbol distribution diverges from that of the
-context without its first symbol; its distribution is smoothed with the
-shorter one's.  A text's score is the sum of log probabilities, each taken at
+contexts of up to ``DEPTH`` preceding bytes.  A longer context stays if it occurs
+often enough to tell and its next symbols differ from those after the context
+without its first symbol by more than chance would have it.  Both tests look at
+the context's own counts, so the tree grows with the corpus.  Its distribution is
+smoothed with the shorter one's.  A text's score is the sum of log probabilities, each taken at
 the longest context in the tree that ends the text so far.
 
 For scoring the tree becomes an automaton: one table row per context gives the
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.text import LOWER, crc_bucket, map_texts, text_bytes, text_slices, word_table
@@ -35,10 +36,10 @@ DEPTH = 4
 END = 10
 #: The key that counts ends of texts among the word hashes.
 END_KEY = 0
-#: Contexts with a smaller share of all symbols leave the tree, so it has at most DEPTH / share contexts.
-CONTEXT_SHARE = 3e-5
-#: Least information gain of a context, in nats per symbol of the corpus.
-LEAST_GAIN = 3e-7
+#: Occurrences from which on a context can enter the tree, whatever the size of the corpus.
+LEAST_COUNT = 100
+#: Least gain in log likelihood, in nats, of the symbols seen after a context.
+LEAST_GAIN = 20.0
 #: Weight of the shorter context's distribution, in observations.
 SMOOTHING = 8.0
 #: Weight of a word's frequency in the corpus against its spelling.
@@ -134,43 +135,41 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 class SuffixTree:
-    """The retained contexts as an automaton: ``follow`` and ``log10`` have a row per context."""
+    """The retained contexts as an automaton: ``follow`` and ``log10`` have a row per context.
+
+    They have a column per symbol that occurs, and a last one for all others.
+    """
 
     def __init__(self, contexts: dict[bytes, np.ndarray]):
-        """``contexts`` maps each frequent context to its 256 next-symbol counts; the empty one is the root."""
+        """``contexts`` maps each retained context to its 256 next-symbol counts; the empty one is the root."""
         total = contexts.get(b"", np.zeros(256))
-        spread = {b"": (total + 0.5) / (total.sum() + 128)}
-        kept = {b""}
+        occurs = np.flatnonzero(total)
+        self.column = np.full(256, len(occurs))
+        self.column[occurs] = np.arange(len(occurs))
+        picked = [*occurs, np.argmin(total)]
+        spread = {b"": ((total + 0.5) / (total.sum() + 128))[picked]}
         for context in sorted(contexts, key=len):
-            if not context:
-                continue
-            counts, shorter = contexts[context], spread[context[1:]]
-            mine = (counts + SMOOTHING * shorter) / (counts.sum() + SMOOTHING)
-            spread[context] = mine
-            gain = (counts * np.log(mine / shorter)).sum() / total.sum()
-            if gain >= LEAST_GAIN:
-                kept |= {context[i:] for i in range(len(context))}
+            if context:
+                counts = contexts[context]
+                spread[context] = (counts[picked] + SMOOTHING * spread[context[1:]]) / (counts.sum() + SMOOTHING)
         # Beginnings are needed to know the longest context after each further symbol.
-        states = {context[:i] for context in kept for i in range(len(context) + 1)}
+        states = {context[:i] for context in spread for i in range(len(context) + 1)}
         states |= {s[i:] for s in states for i in range(len(s))}
         order = sorted(states, key=lambda s: (len(s), s))
         number = {s: i for i, s in enumerate(order)}
-        self.log10 = np.empty((len(order), 256), np.float32)
-        self.follow = np.zeros((len(order), 256), np.int32)
+        longer: dict[bytes, list[int]] = {}
+        for state in order[1:]:
+            longer.setdefault(state[:-1], []).append(state[-1])
+        self.log10 = np.empty((len(order), len(picked)), np.float32)
+        self.follow = np.zeros((len(order), len(picked)), np.int32)
         for i, state in enumerate(order):
             # States are in order of length, so the shorter one is ready.
             shorter = number[state[1:]] if state else 0
-            if state in kept:
-                self.log10[i] = np.log10(spread[state])
-            else:
-                self.log10[i] = self.log10[shorter]
+            self.log10[i] = np.log10(spread[state]) if state in spread else self.log10[shorter]
             if state:
                 self.follow[i] = self.follow[shorter]
-            if len(state) < DEPTH:
-                for symbol in range(256):
-                    longer = number.get(state + bytes([symbol]))
-                    if longer is not None:
-                        self.follow[i, symbol] = longer
+            for symbol in longer.get(state, ()):
+                self.follow[i, self.column[symbol]] = number[state + bytes([symbol])]
 
     def symbol_scores(self, stream: np.ndarray) -> np.ndarray:
         """log10 probability of each symbol given those before it."""
@@ -180,31 +179,47 @@ class SuffixTree:
         lanes = np.lib.stride_tricks.as_strided(padded, (_STRIP + DEPTH, strips), (1, _STRIP))
         out = np.empty((_STRIP, strips), np.float32)
         log10, follow, state = self.log10.ravel(), self.follow.ravel(), np.zeros(strips, np.int64)
-        for step, symbol in enumerate(lanes):
-            place = state * 256 + symbol
+        for step, symbols in enumerate(lanes):
+            place = state * self.log10.shape[1] + self.column[symbols]
             if step >= DEPTH:
                 out[step - DEPTH] = log10[place]
             state = follow[place].astype(np.int64)
         return out.T.ravel()[: len(stream)]
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from corpus counts; only contexts above CONTEXT_SHARE reach the driver."""
-    grams_ = counts.where(f"kind = {_SYMBOLS}")
-    total = grams_.agg(F.sum("n")).first()[0] or 0
+def retained_contexts(counts: DataFrame) -> DataFrame:
+    """Contexts that pass both tests, with all shorter ones inside them: (depth, context, symbol, n)."""
     depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    context = F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)")
-    frequent = (
-        grams_.select("key", "n", depth)
-        .groupBy("depth", context.alias("context"), F.expr("key & 255").alias("symbol"))
+    cut = lambda context, size: F.expr(f"{context} & (shiftleft(1L, 8 * ({size})) - 1)")
+    here = Window.partitionBy("depth", "context")
+    after = (
+        counts.where(f"kind = {_SYMBOLS}")
+        .select("n", F.expr("key & 255").alias("symbol"), F.expr("shiftright(key, 8)").alias("before"), depth)
+        .groupBy("depth", cut("before", "depth").alias("context"), "symbol")
         .agg(F.sum("n").alias("n"))
+        .withColumn("total", F.sum("n").over(here))
+        .where((F.col("total") >= LEAST_COUNT) | (F.col("depth") == 0))
+        .checkpoint()
+    )
+    shorter = after.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("inner"), "symbol", (F.col("n") / F.col("total")).alias("usual"))
+    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("usual")))
+    telling = (
+        after.where("depth > 0")
+        .withColumn("inner", cut("context", "depth - 1"))
+        .join(shorter, ["depth", "inner", "symbol"])
         .groupBy("depth", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-        .where((F.col("total") >= CONTEXT_SHARE * total))
-        .select("depth", "context", F.explode("next").alias("next"))
-        .select("depth", "context", "next.symbol", "next.n")
-        .toArrow()
+        .agg(gain.alias("gain"))
+        .where(F.col("gain") >= LEAST_GAIN)
     )
+    inside = telling.select("context", F.explode(F.sequence(F.lit(1), "depth")).alias("depth"))
+    kept = inside.select("depth", cut("context", "depth").alias("context")).distinct()
+    columns = ["depth", "context", "symbol", "n"]
+    return after.join(kept, ["depth", "context"], "left_semi").select(columns).union(after.where("depth = 0").select(columns))
+
+
+def grow_tree(counts: DataFrame) -> SuffixTree:
+    """Build the tree from corpus counts; only the contexts that stay in it reach the driver."""
+    frequent = retained_contexts(counts).toArrow()
     contexts: dict[bytes, np.ndarray] = {}
     columns = [frequent.column(c).to_numpy().tolist() for c in ("depth", "context", "symbol", "n")]
     for size, packed, symbol, n in zip(*columns, strict=True):
