@@ -24,6 +24,8 @@ from tablecraft.session import ensure_checkpoint_dir
 
 #: Approximate quantiles that narrow the search for exact ones are right to one row in so many.
 SUMMARY_ACCURACY = 2000
+#: Tasks over which the rows of one group are spread when they meet what is known of the group.
+GROUP_SHARES = 16
 
 
 def _cols(keys: Sequence[str] | str | None) -> list[str]:
@@ -215,6 +217,10 @@ def frequencies_near_quantiles(
         same = F.lit(True)
         for i, k in enumerate(keys):
             same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        # The rows of one group meet its limits in several tasks, however few groups there are.
+        shares = F.explode(F.sequence(F.lit(0), F.lit(GROUP_SHARES - 1)))
+        limits, rows = limits.withColumn("_share", shares), rows.withColumn("_task", F.spark_partition_id() % GROUP_SHARES)
+        same = same & (F.col("_task") == F.col("_share"))
         rows, at, near = rows.join(limits, same), F.col("_limits"), F.col("_few")
     else:
         found = limits.first()

@@ -64,6 +64,20 @@ def test_filled_humidity_window_is_partitioned_by_series(spark, tiny_dir):
     assert window_lines and all("station_id" in line for line in window_lines)
 
 
+def test_a_group_meets_its_quantile_limits_in_several_tasks(spark):
+    from tablecraft.operators.aggregate import frequencies_near_quantiles
+
+    df = spark.range(0, 9001, numPartitions=4).selectExpr("'all' AS k", "double(id) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = frequencies_near_quantiles(df, "k", "v", [0.5])
+        assert any("hashpartitioning" in line and "_task" in line for line in plan_text(found).splitlines())
+        assert found.agg({"_c": "sum"}).first()[0] == 9001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_hot_reading_copies_collapse(spark):
     import datetime as dt
 
