@@ -10,7 +10,7 @@ and every analysis builds on them:
 * ``rejection_reason`` -- the first validation rule a reading breaks;
 * ``valid_readings``   -- unique readings that pass every rule.
 
-De-duplication is one hash aggregate, combined before its shuffle.
+De-duplication is one shuffle on ``reading_id`` and a hash aggregate behind it.
 Callers pass the columns they need, so only those travel through it; the
 hub station's tenth of all rows is split across reading ids like any other.
 """
@@ -64,17 +64,21 @@ def unique_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 
     Re-delivered readings are exact copies, so removing them is a
     ``distinct`` over the projected columns: a hash aggregate keyed on every
-    column.  Its partial step runs before the shuffle, so however often one
-    reading is re-delivered, each input task sends at most one copy of it;
-    a reading delivered a billion times costs no more in the shuffle than
-    one delivered twice.  (A ``dropDuplicates`` on the id alone would carry
-    the hour text in a ``first`` buffer, which forces a sort-based
-    aggregate.)
+    column.  The rows are dealt out by id first.  Hardly any of them are
+    copies, so a ``distinct`` straight on the scan would hold nearly every
+    row of a file piece in one hash table, and a well-compressed piece has
+    millions.  Behind the shuffle a table is as small as its partition; their
+    number is the session's, stated here because adaptive execution would
+    merge them by their compressed size, again to millions of rows.
+    Copies of one reading meet in one task, which keeps a single row of
+    them.  (A ``dropDuplicates`` on the id alone would carry the hour text
+    in a ``first`` buffer, which forces a sort-based aggregate.)
     """
     if cols is not None:
         keep = ["reading_id", *[c for c in cols if c != "reading_id"]]
         raw = raw.select(*keep)
-    return raw.distinct()
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(partitions, "reading_id").distinct()
 
 
 def parsed_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -51,11 +52,12 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
 
 
 def test_duplicates_are_combined_before_the_shuffle(spark, tiny_dir):
-    plan = plan_text(rd.unique_readings(readings(spark, tiny_dir), ["count"]))
-    # A partial aggregate sits below the exchange: copies collapse per task.
-    first_agg = plan.index("HashAggregate")
-    exchange = plan.index("Exchange")
-    assert first_agg < exchange and plan.count("HashAggregate") >= 2
+    u = rd.unique_readings(readings(spark, tiny_dir), ["count"])
+    tree = plan_text(u.groupBy("count").count()).split("\n\n")[0]
+    # Copies are gone before the shuffle of what follows. They meet by reading id: the scan
+    # feeds that exchange directly, so no hash table holds all rows of a file piece.
+    steps = re.findall(r"HashAggregate|Exchange|Scan", tree)
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate", "HashAggregate", "HashAggregate", "Exchange", "Scan"]
 
 
 def test_filled_humidity_window_is_partitioned_by_series(spark, tiny_dir):
