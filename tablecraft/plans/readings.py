@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.calendar import calendar_parts, hours_between, iso_week, parse_timestamp, weekday
@@ -155,16 +155,29 @@ def with_features(df: DataFrame, ts: str = "rdate") -> DataFrame:
     )
 
 
+def unique_by_month(rows: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Each row once, dealt out and sorted for a table partitioned by ``months``.
+
+    Copies agree in their month too, so the one shuffle that brings them
+    together also gives each month a few right-sized files.  A large month is
+    spread over several tasks by ``reading_id``.
+    """
+    keys = [*months, "reading_id"]
+    same = Window.partitionBy(*keys, *[c for c in rows.columns if c not in keys]).orderBy("reading_id")
+    numbered = rows.repartitionByRange(*keys).withColumn("_copy", F.row_number().over(same))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def publish_readings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     """Validate, de-duplicate and write the clean and quarantine tables.
 
-    One job reads the raw rows once and writes every unique reading under
+    One job with a single shuffle writes every unique reading under
     ``out_dir/outcome=clean`` (partitioned by year and month of the hour) or
     ``out_dir/outcome=rejected``.  Returns the two table paths.  Writing into
     a new folder each run makes the job repeatable: the same input gives the
     same tables.
     """
-    checked = validate(unique_readings(raw))
+    checked = validate(raw)
     staged = checked.select(
         *CLEAN_COLUMNS,
         F.col("datetime").alias("raw_datetime"),
@@ -173,11 +186,8 @@ def publish_readings(raw: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(F.col("reason").isNull(), F.year("rdate")).alias("year"),
         F.when(F.col("reason").isNull(), F.month("rdate")).alias("month"),
     )
-    # Rebalance on the partition columns so each month is written as a few
-    # right-sized files (adaptive execution splits a large month) instead
-    # of one small file per de-duplication task and month.
-    staged = staged.hint("rebalance", "outcome", "year", "month")
-    staged.write.mode("errorifexists").partitionBy("outcome", "year", "month").parquet(out_dir)
+    months = ["outcome", "year", "month"]
+    unique_by_month(staged, months).write.mode("errorifexists").partitionBy(*months).parquet(out_dir)
     return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=rejected"
 
 
@@ -304,43 +314,45 @@ def apply_corrections(spark: SparkSession, clean_path: str, corr: DataFrame, wor
     """Upsert the latest valid correction of each reading into the clean table.
 
     Only the (year, month) partitions holding a corrected reading are
-    rewritten: the new partition contents are staged first and then swapped
-    in with a dynamic partition overwrite, so untouched partitions are never
-    read or written.  Corrections for unknown readings and invalid
+    rewritten: a dynamic partition overwrite writes their new contents aside
+    and swaps them in when all are complete, so untouched partitions are never
+    written.  Readings and their corrections meet in the shuffle that also
+    sizes the files.  Corrections for unknown readings and invalid
     corrections are written as reports.  Applying the same corrections again
     leaves the table unchanged.  Returns the report paths.
     """
     clean = read_corrected(spark, clean_path)
-    latest = latest_valid_corrections(corr)
-    located = latest.join(clean.select("reading_id", "year", "month"), "reading_id")
-    touched = located.select("year", "month").distinct()
-    affected = clean.join(touched, ["year", "month"], "left_semi")
-    new = located.select(
-        "reading_id",
-        *[F.col(c).alias(f"_new_{c}") for c in ("correction_id", "casual", "registered", "count")],
+    # Where the readings named by corrections lie, looked up once.
+    named = corr.select("reading_id").distinct()
+    places_path = f"{work_dir}/places"
+    clean.select("reading_id", "year", "month").join(named, "reading_id").distinct().write.mode("errorifexists").parquet(
+        places_path
     )
-    updated = affected.join(new, "reading_id", "left").withColumns(
-        {
-            c: F.when(F.col("_new_correction_id").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c))
-            for c in ("correction_id", "casual", "registered", "count")
-        }
-    ).select(*clean.columns)
-    # Reports first: they read the table before its partitions are swapped.
-    unknown = corr.join(clean.select("reading_id"), "reading_id", "left_anti")
+    places = spark.read.parquet(places_path)
+    # Reports first: they need no more than these places.
     reports = {"unknown": f"{work_dir}/unknown-readings", "invalid": f"{work_dir}/invalid-corrections"}
-    unknown.write.mode("errorifexists").parquet(reports["unknown"])
+    corr.join(places, "reading_id", "left_anti").write.mode("errorifexists").parquet(reports["unknown"])
     invalid_corrections(corr).write.mode("errorifexists").parquet(reports["invalid"])
-    staging = f"{work_dir}/staged-partitions"
-    updated.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(
-        staging
+
+    corrected = ["correction_id", "casual", "registered", "count"]
+    months = ["year", "month"]
+    changes = latest_valid_corrections(corr).join(places, "reading_id").select(
+        "reading_id", *months, F.struct(*corrected).alias("_new"), F.lit(True).alias("_is_change")
+    )
+    affected = clean.join(changes.select(*months).distinct(), months, "left_semi").withColumn("_is_change", F.lit(False))
+    same_reading = Window.partitionBy(*months, "reading_id")
+    updated = (
+        affected.unionByName(changes, allowMissingColumns=True)
+        .repartitionByRange(*months, "reading_id")
+        .withColumn("_new", F.max("_new").over(same_reading))
+        .where(~F.col("_is_change"))
+        .withColumns({c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in corrected})
     )
     (
-        spark.read.schema(clean.schema)
-        .parquet(staging)
-        .select(*clean.columns)
+        updated.select(*clean.columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
+        .partitionBy(*months)
         .parquet(clean_path)
     )
     return reports

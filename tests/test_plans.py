@@ -121,3 +121,10 @@ def test_rejects_and_clean_partition_the_readings(spark):
     all_ids = readings(spark, data_dir).select("reading_id").distinct()
     assert clean.join(rejected, "reading_id").count() == 0
     assert clean.count() + rejected.count() == all_ids.count()
+
+
+def test_one_shuffle_drops_copies_and_fills_the_months(spark, tiny_dir):
+    raw = rd.validate(readings(spark, tiny_dir)).selectExpr("*", "month(rdate) AS month")
+    once = rd.unique_by_month(raw.unionByName(raw), ["month"])
+    assert re.findall(r"Exchange|Aggregate", plan_text(once).split("\n\n")[0]) == ["Exchange"]
+    assert once.count() == raw.distinct().count() and once.exceptAll(raw.distinct()).count() == 0
