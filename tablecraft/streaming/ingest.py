@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tablecraft.functions.calendar import hour_start
-from tablecraft.plans.readings import CLEAN_COLUMNS, reading_hour, validate
+from tablecraft.plans.readings import CLEAN_COLUMNS, reading_hour, unique_by_month, validate
 from tablecraft.sources.tables import READINGS_SCHEMA
 
 _CLEAN_LAYOUT = [*CLEAN_COLUMNS, "year", "month"]
@@ -69,11 +69,12 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
 
     Only the ids in the (year, month) partitions the batch touches are read
     from the published table: the semi-join on the partition columns lets
-    dynamic partition pruning skip the others.
+    dynamic partition pruning skip the others.  Which ids were published
+    before is worked out from the ids alone; they are few, so whole readings
+    are shuffled only once, to drop copies and size the files.
     """
     spark = batch.sparkSession
-    # Both tables are written from it, so it is worked out once.
-    checked = validate(batch.distinct()).persist()
+    checked = validate(batch)
     valid = (
         checked.where(F.col("reason").isNull())
         .withColumn("year", F.year("rdate"))
@@ -83,17 +84,21 @@ def load_batch(batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "reading_id", F.col("datetime").alias("raw_datetime"), "reason"
     )
-    published = _existing(spark, clean_path)
+    published, seen = _existing(spark, clean_path), None
     if published is not None:
         touched = valid.select("year", "month").distinct()
         known = published.select("reading_id", "year", "month").join(touched, ["year", "month"], "left_semi")
-        valid = valid.join(known.select("reading_id"), "reading_id", "left_anti")
+        seen = valid.select("reading_id").join(known, "reading_id", "left_semi").distinct().persist()
+        seen.count()  # once it is held, its size tells whether it can be broadcast
+        valid = valid.join(seen, "reading_id", "left_anti")
     quarantined = _existing(spark, quarantine_path)
     if quarantined is not None:
         rejected = rejected.join(quarantined.select("reading_id"), "reading_id", "left_anti")
-    valid.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(clean_path)
-    rejected.write.mode("append").parquet(quarantine_path)
-    checked.unpersist()
+    months = ["year", "month"]
+    unique_by_month(valid, months).write.mode("append").partitionBy(*months).parquet(clean_path)
+    rejected.distinct().write.mode("append").parquet(quarantine_path)
+    if seen is not None:
+        seen.unpersist()
 
 
 def start_incremental_load(

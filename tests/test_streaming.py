@@ -7,13 +7,15 @@ arrive in later files, unparseable hours and totals that do not add up.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
-from tablecraft.plans.readings import valid_readings
+from tablecraft.plans.readings import unique_by_month, valid_readings
 from tablecraft.sources.tables import READINGS_SCHEMA
 from tablecraft.streaming import ingest
+from tests.test_plans import plan_text
 
 
 def _row(rid, hour_text, count=5, casual=2, registered=3, loaded_day=1, station=1):
@@ -81,3 +83,26 @@ def test_replayed_batch_does_not_double_count(spark):
     ingest.totals_batch(batch, 1, state)
     total = ingest.hourly_totals(spark, state).agg(F.sum("n_readings")).first()[0]
     assert total == 6
+
+
+def test_whole_readings_are_not_shuffled_to_find_published_ones(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    plans = []
+
+    def recording(rows, months):
+        plans.append(plan_text(rows).split("\n\n")[0])
+        return unique_by_month(rows, months)
+
+    monkeypatch.setattr(ingest, "unique_by_month", recording)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Smaller than the published table, larger than the ids that come again.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        for i, rows in enumerate((FILES[0], FILES[2])):
+            spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{root}/landed-{i}")
+            ingest.load_batch(spark.read.parquet(f"{root}/landed-{i}"), f"{root}/clean", f"{root}/quarantine")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    own = plans[1].split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin LeftAnti" in own and not re.search("(?<!Broadcast)Exchange", own)
+    assert sorted(r.reading_id for r in ingest.read_loaded(spark, f"{root}/clean").collect()) == [1, 2, 6]
