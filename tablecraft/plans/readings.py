@@ -17,6 +17,7 @@ hub station's tenth of all rows is split across reading ids like any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,12 +54,23 @@ REJECT_REASONS = ["bad_datetime", "bad_code", "bad_range", "null_count", "count_
 # Allowed (holiday, workingday) flag pairs.
 FLAG_PAIRS = [(0, 1), (0, 0), (1, 0)]
 
+#: Readings among which one task looks for copies; they take it some 300 MB.
+ROWS_PER_TASK = 500_000
+
 
 def reading_hour(col: str = "datetime") -> Column:
     """The reading's hour parsed from trimmed ``yyyy-MM-dd HH:mm:ss`` text, else NULL."""
     return parse_timestamp(F.col(col))
 
 
+def tasks_for(rows: DataFrame, least: int) -> int:
+    """Number of tasks, ``least`` or more, that leaves each about ``ROWS_PER_TASK`` rows at most.
+
+    Parquet files state their row counts, so counting a table reads no values.
+    """
+    return max(least, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def unique_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per ``reading_id``; only ``cols`` (plus the id) are kept.
 
@@ -67,9 +79,10 @@ def unique_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     column.  The rows are dealt out by id first.  Hardly any of them are
     copies, so a ``distinct`` straight on the scan would hold nearly every
     row of a file piece in one hash table, and a well-compressed piece has
-    millions.  Behind the shuffle a table is as small as its partition; their
-    number is the session's, stated here because adaptive execution would
-    merge them by their compressed size, again to millions of rows.
+    millions.  Behind the shuffle a table is as small as its partition, and
+    there are more partitions the more readings there are.  Their number is
+    stated because adaptive execution would merge them by their compressed
+    size, again to millions of rows.
     Copies of one reading meet in one task, which keeps a single row of
     them.  (A ``dropDuplicates`` on the id alone would carry the hour text
     in a ``first`` buffer, which forces a sort-based aggregate.)
@@ -77,8 +90,8 @@ def unique_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     if cols is not None:
         keep = ["reading_id", *[c for c in cols if c != "reading_id"]]
         raw = raw.select(*keep)
-    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return raw.repartition(partitions, "reading_id").distinct()
+    usual = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.repartition(tasks_for(raw, usual), "reading_id").distinct()
 
 
 def parsed_readings(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

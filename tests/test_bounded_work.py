@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import rowwise
 from tablecraft.operators import aggregate, explore, timeseries
+from tablecraft.plans import readings as rd
 
 
 def test_grid_with_one_stray_year(spark):
@@ -80,3 +81,11 @@ def test_pure_function_is_called_once_per_combination(spark, monkeypatch, broadc
     assert len(got) == 300
     assert all(r.label == f"{r.a}-{r.b}" for r in got)
     assert calls.value == 6
+
+
+def test_more_readings_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rd, "ROWS_PER_TASK", 100)
+    raw = spark.range(3000).selectExpr("id AS reading_id", "int(id % 7) AS count")
+    sizes = rd.unique_readings(raw.unionByName(raw)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 3000
+    assert max(r["count"] for r in sizes) < 100
