@@ -173,11 +173,13 @@ def unique_by_month(rows: DataFrame, months: Sequence[str]) -> DataFrame:
 
     Copies agree in their month too, so the one shuffle that brings them
     together also gives each month a few right-sized files.  A large month is
-    spread over several tasks by ``reading_id``.
+    spread over several tasks by ``reading_id``, so that none sorts more rows
+    the more readings there are.
     """
     keys = [*months, "reading_id"]
+    tasks = tasks_for(rows, rows.sparkSession.sparkContext.defaultParallelism)
     same = Window.partitionBy(*keys, *[c for c in rows.columns if c not in keys]).orderBy("reading_id")
-    numbered = rows.repartitionByRange(*keys).withColumn("_copy", F.row_number().over(same))
+    numbered = rows.repartitionByRange(tasks, *keys).withColumn("_copy", F.row_number().over(same))
     return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -354,9 +356,10 @@ def apply_corrections(spark: SparkSession, clean_path: str, corr: DataFrame, wor
     )
     affected = clean.join(changes.select(*months).distinct(), months, "left_semi").withColumn("_is_change", F.lit(False))
     same_reading = Window.partitionBy(*months, "reading_id")
+    tasks = tasks_for(clean, spark.sparkContext.defaultParallelism)
     updated = (
         affected.unionByName(changes, allowMissingColumns=True)
-        .repartitionByRange(*months, "reading_id")
+        .repartitionByRange(tasks, *months, "reading_id")
         .withColumn("_new", F.max("_new").over(same_reading))
         .where(~F.col("_is_change"))
         .withColumns({c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in corrected})

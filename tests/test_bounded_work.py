@@ -89,3 +89,11 @@ def test_more_readings_are_dealt_out_over_more_tasks(spark, monkeypatch):
     sizes = rd.unique_readings(raw.unionByName(raw)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 3000
     assert max(r["count"] for r in sizes) < 100
+
+
+def test_a_large_month_is_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rd, "ROWS_PER_TASK", 100)
+    raw = spark.range(3000).selectExpr("id AS reading_id", "1 AS month")
+    sizes = rd.unique_by_month(raw.unionByName(raw), ["month"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 3000
+    assert max(r["count"] for r in sizes) < 100
