@@ -33,7 +33,7 @@ from tablecraft.models.regression import (
 from tablecraft.models.scaling import ColumnScaler
 from tablecraft.models.split import train_test_split
 from tablecraft.operators.explore import is_iqr_outlier
-from tablecraft.plans.readings import parsed_readings, unique_readings, valid_readings, with_features
+from tablecraft.plans.readings import parsed_readings, tasks_for, unique_readings, valid_readings, with_features
 from tablecraft.session import ensure_checkpoint_dir, new_run_dir
 from tablecraft.sources.tables import holdout, read_table, readings
 
@@ -336,7 +336,8 @@ def demand_treatment_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     train = _held(clean_model_rows(spark, data_dir), cols)
     observed = read_table(spark, data_dir, "demand_test_counts").where(F.col("count").isNotNull())
     hours = holdout_features(spark, data_dir).select("reading_id", *FEATURES).dropna()
-    test = hours.join(observed.select("reading_id", "count"), "reading_id")
+    tasks = tasks_for(observed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    test = hours.repartition(tasks, "reading_id").join(observed.select("reading_id", "count"), "reading_id")
 
     # One pass keeps the moments apart by what the treatments tell apart; every fit is a sum of these parts.
     calm, outlier = F.col("windspeed") == 0, is_iqr_outlier(train, "windspeed", 1.7)
