@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.reshape import concat_rows_outer
-from tablecraft.plans.readings import latest_valid_corrections, reading_hour, unique_readings, valid_readings
+from tablecraft.plans.readings import (
+    latest_valid_corrections,
+    reading_hour,
+    tasks_for,
+    unique_readings,
+    valid_readings,
+    validate,
+)
 from tablecraft.session import ensure_checkpoint_dir, new_run_dir
 from tablecraft.sources.tables import corrections, holdout, readings, stations
 
@@ -135,14 +142,22 @@ def weather_rental_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rentals that each kind of bad weather costs.
 
     Every reading in bad weather is held against the mean of clear readings of
-    the same counter, year, season, day type and hour.  One aggregate over
-    these cells gives the clear mean and the sums per weather, so readings are
-    added up where they are read and never joined.
+    the same counter, year, season, day type and hour.  Readings are dealt out
+    by these cells.  Copies agree in their cell too, so one shuffle is enough
+    to drop them, to add up each cell per weather and to compare its sums.
+    There are more cells the more counters there are, and no task gets more
+    of them: their number of tasks grows with the readings.
     """
     cell = ["station_id", "counter_no", "year", "season", "holiday", "workingday", "hour"]
+    raw = readings(spark, data_dir)
+    tasks = tasks_for(raw, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sums = (
-        valid_readings(readings(spark, data_dir))
+        validate(raw)
+        .where(F.col("reason").isNull())
         .withColumns({"year": F.year("rdate"), "hour": F.hour("rdate")})
+        .select("reading_id", *cell, "weather", "count")
+        .repartition(tasks, *cell)
+        .distinct()
         .groupBy(*cell, "weather")
         .agg(F.count("*").alias("n"), F.sum("count").alias("total"))
     )

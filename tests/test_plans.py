@@ -15,6 +15,7 @@ import pytest
 from tablecraft.plans import demand_stats as ds
 from tablecraft.plans import readings as rd
 from tablecraft.plans import staff as st
+from tablecraft.plans import stations as sn
 from tablecraft.sources.tables import corrections, readings
 from tests.conftest import data_root
 
@@ -60,6 +61,14 @@ def test_duplicates_are_combined_before_the_shuffle(spark, tiny_dir):
     assert steps == ["HashAggregate", "Exchange", "HashAggregate", "HashAggregate", "HashAggregate", "Exchange", "Scan"]
 
 
+def test_cells_of_alike_readings_are_dealt_out_once_over_more_tasks(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(rd, "ROWS_PER_TASK", 100)
+    tasks = rd.tasks_for(readings(spark, tiny_dir), 1)
+    plan = plan_text(sn.weather_rental_loss(spark, tiny_dir))
+    dealt = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\)", plan)
+    assert [int(n) for first, n in dealt if first != "weather"] == [tasks] and tasks > 50
+
+
 def test_filled_humidity_window_is_partitioned_by_series(spark, tiny_dir):
     plan = plan_text(ds.demand_forward_fill_humidity(spark, tiny_dir))
     window_lines = [line for line in plan.splitlines() if "windowspecdefinition" in line]
