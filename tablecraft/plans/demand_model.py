@@ -315,7 +315,8 @@ def demand_windspeed_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     by_season = F.col("intercept")
     for i, c in enumerate(WIND_PREDICTORS):
         by_season = by_season + F.col("coefficients")[i] * F.col(c)
-    rows = rows.join(own, "season", "left")
+    # One small row per season code goes to every task; dealt out by season, the readings would fill four tasks.
+    rows = rows.join(F.broadcast(own), "season", "left")
     missing = F.coalesce(F.col("windspeed") == 0, F.lit(False))
     return rows.select(
         "reading_id",

@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from tablecraft.plans import demand_model as dm
 from tablecraft.plans import demand_stats as ds
 from tablecraft.plans import readings as rd
 from tablecraft.plans import staff as st
@@ -61,6 +62,17 @@ def test_duplicates_are_combined_before_the_shuffle(spark, tiny_dir):
     assert steps == ["HashAggregate", "Exchange", "HashAggregate", "HashAggregate", "HashAggregate", "Exchange", "Scan"]
 
 
+def test_readings_meet_their_seasons_fit_where_they_are(spark, tiny_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a large table, whose estimated size keeps Spark from sending a side of the join to every task by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(dm.demand_windspeed_by_season(spark, tiny_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_cells_of_alike_readings_are_dealt_out_once_over_more_tasks(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(rd, "ROWS_PER_TASK", 100)
     tasks = rd.tasks_for(readings(spark, tiny_dir), 1)
